@@ -15,8 +15,23 @@ from pyspark.sql import functions as F
 STORE_PARTITIONS = ("event_date", "batch_id")
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...] = STORE_PARTITIONS) -> None:
-    """Write rows into a partitioned Parquet folder, replacing only their partitions."""
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_by: tuple[str, ...] = STORE_PARTITIONS, files_per_partition: int = 1
+) -> None:
+    """Write rows into a partitioned Parquet folder, replacing only their partitions.
+
+    Rows are first clustered by partition folder so each folder is written by
+    ``files_per_partition`` tasks instead of by every task; a value above one
+    spreads a large folder (one busy day) over several writers.
+    """
+    # An explicit count keeps adaptive execution from coalescing a write of
+    # many small folders into a single serial writer.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if files_per_partition > 1:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+        df = df.withColumn("_salt", salt).repartition(n, *partition_by, "_salt").drop("_salt")
+    else:
+        df = df.repartition(n, *partition_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
