@@ -6,10 +6,6 @@ twice is one record, while a producer retry is a new record at a new offset.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,40 +118,24 @@ def event_lag(records: DataFrame) -> DataFrame:
     return decoded.where(F.col("time").isNotNull()).select("partition", lag.alias("lag"))
 
 
-def _prefix_max(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Within one sorted partition: the largest event time strictly before each record."""
-    carry = float("nan")
-    pid = TaskContext.get().partitionId()
-    for pdf in batches:
-        t = pdf["t_us"].astype("float64")
-        running = t.cummax().ffill()
-        before = running.shift(1)
-        if len(before):
-            before.iloc[0] = float("nan")
-        seen = pd.concat([before, pd.Series(carry, index=before.index)], axis=1).max(axis=1, skipna=True)
-        if len(t) and running.notna().any():
-            last = running.dropna().iloc[-1]
-            carry = last if pd.isna(carry) else max(carry, last)
-        yield pdf.assign(prev_us=seen, pid=pid)
-
-
 def late_messages(records: DataFrame, lateness_seconds: int = 10) -> DataFrame:
     """Records whose event time is more than ``lateness_seconds`` behind the newest seen before them.
 
     Arrival order is (timestamp, partition, offset). The running maximum over
     that order is a parallel prefix scan: records are range-partitioned in
-    arrival order, each partition computes its own running maximum, and the
-    maximum of all earlier partitions (one row per partition, a small table)
-    is carried in. No task ever sees more than its own range.
+    arrival order, each range computes its own running maximum, and the
+    maximum of all earlier ranges (one row per range, a small table) is
+    carried in. No task ever sees more than its own range.
     """
     decoded = decode_messages(distinct_records(records), keep=("partition", "offset", "timestamp"))
     order = ["timestamp", "partition", "offset"]
-    rows = decoded.select(*order, "time", F.unix_micros("time").cast("double").alias("t_us"))
+    rows = decoded.select(*order, "time", F.unix_micros("time").alias("t_us"))
     n = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    schema = "timestamp timestamp, partition int, offset bigint, time timestamp, t_us double, prev_us double, pid int"
-    scanned = ranged.mapInPandas(_prefix_max, schema)
-    part_max = scanned.groupBy("pid").agg(F.max("t_us").alias("m"))
+    # Materialised once, so the per-range maxima and the scan see the same ranges.
+    ranged = rows.repartitionByRange(n, *order).withColumn("pid", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = ranged.withColumn("prev_us", F.max("t_us").over(within))
+    part_max = ranged.groupBy("pid").agg(F.max("t_us").alias("m"))
     carry = part_max.select(
         "pid", F.max("m").over(Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)).alias("carry")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.config import configure, size_checked_broadcast, work_dir
+from linkpulse.config import checkpoint_root, configure, size_checked_broadcast, work_dir
 from linkpulse.functions.messages import decode_messages, encode_messages
 from linkpulse.operators import approx, distance, quality, road_metrics, runs, topic_audit
 from linkpulse.operators.link_stats import merge_link_stats, partial_link_stats, with_link_attributes
@@ -204,6 +204,7 @@ def event_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_message_report(spark: SparkSession, data_dir: str, lateness_seconds: int = 10) -> DataFrame:
+    checkpoint_root(spark)
     return topic_audit.late_messages(_read(spark, data_dir, "position_messages"), lateness_seconds)
 
 
