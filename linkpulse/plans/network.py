@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkpulse.config import checkpoint_root, configure
-from linkpulse.operators import network
+from linkpulse.operators import network, prediction
 from linkpulse.sources.tables import read_table
 
 
@@ -26,3 +26,9 @@ def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def observed_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     links = _links(spark, data_dir)
     return network.observed_shortest_paths(read_table(spark, data_dir, "trajectories"), links)
+
+
+def trip_travel_time_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted (and, for completed trips, actual) remaining travel time at every road observation."""
+    links = _links(spark, data_dir)
+    return prediction.remaining_travel_time(read_table(spark, data_dir, "trajectories"), links)
