@@ -46,12 +46,16 @@ def _isolated(instants: DataFrame, gap: int, before: bool) -> DataFrame:
 
 
 def identify_runs(df: DataFrame, gap: int = 300) -> DataFrame:
-    """One row per run: ``run_id`` (from 1 in time order), ``run_start``, ``run_end``."""
-    inst = _instants(df, gap)
+    """One row per run: ``run_id`` (from 1 in time order), ``run_start``, ``run_end``.
+
+    The distinct instants and the runs are checkpointed, so the store is
+    scanned once for them and later joins reuse the small results.
+    """
+    inst = _instants(df, gap).checkpoint()
     order = Window.orderBy("time")
     starts = _isolated(inst, gap, before=True).select(F.col("time").alias("run_start"), F.row_number().over(order).alias("run_id"))
     ends = _isolated(inst, gap, before=False).select(F.col("time").alias("run_end"), F.row_number().over(order).alias("run_id"))
-    return starts.join(ends, "run_id").select(F.col("run_id").cast("bigint"), "run_start", "run_end")
+    return starts.join(ends, "run_id").select(F.col("run_id").cast("bigint"), "run_start", "run_end").checkpoint()
 
 
 def _day(c):
