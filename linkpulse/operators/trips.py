@@ -147,6 +147,31 @@ def link_flow_rate(trajectories: DataFrame, start: dt.datetime | str, interval:
     )
 
 
+def link_travel_time_reliability(trajectories: DataFrame, start: dt.datetime | str, interval: str = "1 hour") -> DataFrame:
+    """Spread of vehicles' time on each road link, per interval of entering it.
+
+    Per (name, link) the time on the link is the last minus the first offset
+    seen there, and the entry is ``start`` plus the first offset. Per link and
+    epoch-aligned interval of entry: vehicles, the median and 95th percentile
+    time on the link (exact, linearly interpolated), and the buffer index
+    ``(p95 - median) / median``, null when the median is 0. Each group holds
+    the vehicles entering one link within one interval.
+    """
+    per_vehicle = road_rows(trajectories).groupBy("name", "link").agg(
+        F.min("t").alias("_first"), (F.max("t") - F.min("t")).alias("dwell")
+    )
+    entries = per_vehicle.withColumn("entry", offset_to_time(F.col("_first"), start))
+    grouped = entries.groupBy(F.window("entry", interval).alias("w"), "link").agg(
+        F.count(F.lit(1)).alias("vehicles"),
+        F.percentile("dwell", 0.5).alias("median_time"),
+        F.percentile("dwell", 0.95).alias("p95_time"),
+    )
+    buffer = F.when(F.col("median_time") > 0, (F.col("p95_time") - F.col("median_time")) / F.col("median_time"))
+    return grouped.select(
+        F.col("w.start").alias("window_start"), "link", "vehicles", "median_time", "p95_time", buffer.alias("buffer_index")
+    )
+
+
 def first_seen_demand(first_seen: DataFrame, interval: str = "30 seconds") -> DataFrame:
     """Vehicles first seen per origin-destination pair and epoch-aligned interval."""
     return (
@@ -241,6 +266,16 @@ SELECT time_bucket(INTERVAL 5 MINUTE, entry) AS window_start, link, count(*) AS
 FROM e GROUP BY 1, 2
 """
 
+LINK_TRAVEL_TIME_RELIABILITY_SQL = f"""
+WITH v AS (SELECT name, link, min(t) AS f, max(t) - min(t) AS d FROM trajectories WHERE {_ROAD} GROUP BY name, link),
+e AS (SELECT link, d, TIMESTAMPTZ '2026-03-31 23:30:00+00' + to_seconds(CAST(floor(f) AS BIGINT)) AS entry FROM v),
+g AS (SELECT time_bucket(INTERVAL 1 HOUR, entry) AS window_start, link, count(*) AS vehicles,
+             quantile_cont(d, 0.5) AS median_time, quantile_cont(d, 0.95) AS p95_time FROM e GROUP BY 1, 2)
+SELECT window_start, link, vehicles, median_time, p95_time,
+       CASE WHEN median_time > 0 THEN (p95_time - median_time) / median_time END AS buffer_index
+FROM g
+"""
+
 OD_DEMAND_MEASURED_SQL = """
 WITH p AS (SELECT name, orig, dest,
                   TIMESTAMPTZ '2026-03-31 23:30:00+00' + to_seconds(CAST(floor(t) AS BIGINT)) AS time

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkpulse.config import configure, work_dir
+from linkpulse.config import configure, size_checked_broadcast, work_dir
 from linkpulse.operators import quality, trips
 from linkpulse.operators.link_stats import link_stats
 from linkpulse.operators.positions import to_positions, with_event_date
@@ -68,7 +68,7 @@ def turning_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    road_links = read_table(spark, data_dir, "road_links")
+    road_links = size_checked_broadcast(read_table(spark, data_dir, "road_links"))
     return trips.route_continuity(_trajectories(spark, data_dir), road_links)
 
 
@@ -88,6 +88,10 @@ def od_demand_measured(spark: SparkSession, data_dir: str, start: str = REPLAY_S
     return trips.od_demand_measured(_trajectories(spark, data_dir), start)
 
 
+def link_travel_time_reliability(spark: SparkSession, data_dir: str, start: str = REPLAY_START) -> DataFrame:
+    return trips.link_travel_time_reliability(_trajectories(spark, data_dir), start)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_profile(_trajectories(spark, data_dir))
 

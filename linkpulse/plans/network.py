@@ -32,3 +32,8 @@ def trip_travel_time_prediction(spark: SparkSession, data_dir: str) -> DataFrame
     """Predicted (and, for completed trips, actual) remaining travel time at every road observation."""
     links = _links(spark, data_dir)
     return prediction.remaining_travel_time(read_table(spark, data_dir, "trajectories"), links)
+
+
+def trip_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the remaining-time predictions fall from the actual times, per destination."""
+    return prediction.prediction_error(trip_travel_time_prediction(spark, data_dir))

@@ -105,3 +105,23 @@ def test_components_of_a_small_made_up_network(spark):
     )
     got = sorted(map(tuple, strongly_connected_components(df).collect()))
     assert got == [("A", "A", 2), ("B", "A", 2), ("C", "C", 2), ("D", "C", 2), ("E", "E", 1)]
+
+
+def test_observed_shortest_paths(spark, data_root):
+    path = folder_path(data_root, "sf0.001")
+    links = brute.rows(path, "road_links")
+    spans = defaultdict(lambda: [float("inf"), float("-inf")])
+    for r in brute.rows(path, "trajectories"):
+        if r["link"] is not None and r["link"] not in ("trip_end", "waiting_at_origin_node"):
+            s = spans[(r["name"], r["link"])]
+            s[0], s[1] = min(s[0], r["t"]), max(s[1], r["t"])
+    per_link = defaultdict(list)
+    for (_, link), (lo, hi) in spans.items():
+        per_link[link].append(hi - lo)
+    arcs = []
+    for r in links:
+        d = per_link.get(r["link"])
+        cost = sum(d) / len(d) + 5 if d else r["length"] / r["free_flow_speed"]
+        arcs.append((r["from_node"], r["to_node"], cost))
+    expected = [(a, b, c) for (a, b), c in dijkstra_all(arcs).items() if a.startswith("G") and b.startswith("G")]
+    assert_rows(network.observed_shortest_paths(spark, path), expected, digits=6)
