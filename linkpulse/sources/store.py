@@ -16,22 +16,24 @@ STORE_PARTITIONS = ("event_date", "batch_id")
 
 
 def overwrite_partitions(
-    df: DataFrame, path: str, partition_by: tuple[str, ...] = STORE_PARTITIONS, files_per_partition: int = 1
+    df: DataFrame, path: str, partition_by: tuple[str, ...] = STORE_PARTITIONS, files_per_partition: int | None = None
 ) -> None:
     """Write rows into a partitioned Parquet folder, replacing only their partitions.
 
-    Rows are first clustered by partition folder so each folder is written by
-    ``files_per_partition`` tasks instead of by every task; a value above one
-    spreads a large folder (one busy day) over several writers.
+    With ``files_per_partition`` unset every task writes its own rows, which
+    suits a micro-batch (one batch id, one or two dates) read from many topic
+    partitions: no shuffle, and the write is as parallel as the read. Bulk
+    rewrites that touch many folders (thousands of batches) set it, so rows
+    are first clustered by folder and each folder gets that many files
+    instead of one per task; rows are hash-spread within a folder so a large
+    one is written by several tasks.
     """
-    # An explicit count keeps adaptive execution from coalescing a write of
-    # many small folders into a single serial writer.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if files_per_partition > 1:
+    if files_per_partition:
+        # An explicit count keeps adaptive execution from coalescing the
+        # write of many small folders into a single serial writer.
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
         df = df.withColumn("_salt", salt).repartition(n, *partition_by, "_salt").drop("_salt")
-    else:
-        df = df.repartition(n, *partition_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
