@@ -118,3 +118,31 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a trajectory CSV export (as written by the simulator tooling) with fixed types."""
     return files.read_csv(spark, path, TRAJECTORY_SCHEMA)
 
+
+
+# Reference SQL (DuckDB). Exports read back equal the table; the backfill
+# equals the replayed rows of the export (start 2026-03-31 23:30:00 UTC).
+
+EXPORT_TRAJECTORIES_SQL = "SELECT * FROM trajectories"
+
+BACKFILL_RAW_POSITIONS_SQL = """
+WITH p AS (SELECT *, TIMESTAMPTZ '2026-03-31 23:30:00+00' + to_seconds(CAST(floor(t) AS BIGINT)) AS tt
+           FROM trajectories
+           WHERE floor(t) >= 0 AND floor(t) < 3600 AND CAST(floor(t) AS BIGINT) % 5 = 0
+             AND link IS DISTINCT FROM 'waiting_at_origin_node')
+SELECT name, orig AS origin, dest AS destination, tt AS time, link,
+       CAST(x AS FLOAT) AS position, CAST(s AS FLOAT) AS spacing, CAST(v AS FLOAT) AS speed,
+       CAST(tt AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM p
+"""
+
+COLUMN_PROFILE_SQL = """
+WITH c AS (SELECT count(*) AS n, count(idx) AS idx, count(name) AS name, count(dn) AS dn, count(orig) AS orig,
+                  count(dest) AS dest, count(t) AS t, count(link) AS link, count(x) AS x, count(s) AS s, count(v) AS v
+           FROM trajectories)
+SELECT 'idx', 'bigint', idx, n FROM c UNION ALL SELECT 'name', 'string', name, n FROM c
+UNION ALL SELECT 'dn', 'int', dn, n FROM c UNION ALL SELECT 'orig', 'string', orig, n FROM c
+UNION ALL SELECT 'dest', 'string', dest, n FROM c UNION ALL SELECT 't', 'double', t, n FROM c
+UNION ALL SELECT 'link', 'string', link, n FROM c UNION ALL SELECT 'x', 'double', x, n FROM c
+UNION ALL SELECT 's', 'double', s, n FROM c UNION ALL SELECT 'v', 'double', v, n FROM c
+"""

@@ -212,3 +212,39 @@ def read_stores(spark: SparkSession, raw_store: str, stats_store: str) -> tuple[
     """Both stores of one ingest, for ad-hoc analysis."""
     configure(spark)
     return read_raw_store(spark, raw_store), read_link_stats_store(spark, stats_store)
+
+
+# Reference SQL (DuckDB).
+
+LINK_INTERVAL_STATS_SQL = """
+SELECT time_bucket(INTERVAL 5 MINUTE, time) AS window_start, link, count(*) AS observations,
+       count(DISTINCT name) AS vehicles, avg(speed) AS mean_speed
+FROM raw_positions WHERE time IS NOT NULL GROUP BY 1, 2
+"""
+
+MESSAGE_ROUND_TRIP_SQL = "SELECT name, origin, destination, time, link, position, spacing, speed FROM raw_positions"
+
+COMPACT_STORED_TABLES_SQL = "SELECT * FROM raw_positions"
+
+REBUILD_LINK_STATS_FROM_RAW_SQL = """
+SELECT batch_id, time, link, count(*) AS vcount,
+       CASE WHEN count(speed) > 0 THEN sum(CAST(speed AS DOUBLE)) / count(speed) END AS vspeed,
+       sum(CAST(speed AS DOUBLE)) AS speed_sum, count(speed) AS speed_count,
+       CAST(time AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM raw_positions GROUP BY batch_id, time, link
+"""
+
+OFFSET_GAP_CHECK_SQL = """
+SELECT topic, partition, min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset") AS records,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS repeated
+FROM position_messages GROUP BY topic, partition
+"""
+
+ARRIVAL_THROUGHPUT_PER_PARTITION_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM position_messages)
+SELECT partition, time_bucket(INTERVAL 1 MINUTE, timestamp) AS window_start, count(*) AS messages,
+       sum(coalesce(octet_length(value), 0)) AS payload_bytes
+FROM r GROUP BY 1, 2
+"""
