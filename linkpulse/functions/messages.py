@@ -59,3 +59,32 @@ def encode_messages(positions: DataFrame, extra: list[str] | tuple[str, ...] = (
         ]
     )
     return positions.select(*extra, F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
+
+
+# Reference SQL (DuckDB): the same lenient decoding, as a CTE named
+# ``decoded`` over ``position_messages`` with the record columns kept.
+_TEXT_FIELD = """CASE WHEN json_type(j, '$.{f}') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
+                  THEN j ->> '$.{f}' END AS {f}"""
+_NUMBER_FIELD = """CASE WHEN json_type(j, '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                    THEN CAST(CAST(j ->> '$.{f}' AS DOUBLE) AS FLOAT) END AS {f}"""
+
+DECODED_MESSAGES_CTE = f"""
+texts AS (
+    SELECT *, try(decode(value)) AS txt FROM position_messages
+),
+objects AS (
+    SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS j FROM texts
+),
+decoded AS (
+    SELECT topic, partition, "offset", timestamp, value, txt AS value_text, j,
+           {_TEXT_FIELD.format(f="name")},
+           {_TEXT_FIELD.format(f="origin")},
+           {_TEXT_FIELD.format(f="destination")},
+           CASE WHEN json_type(j, '$.time') = 'VARCHAR'
+                THEN try_strptime(j ->> '$.time', '%d/%m/%Y %H:%M:%S') END AT TIME ZONE 'UTC' AS time,
+           {_TEXT_FIELD.format(f="link")},
+           {_NUMBER_FIELD.format(f="position")},
+           {_NUMBER_FIELD.format(f="spacing")},
+           {_NUMBER_FIELD.format(f="speed")}
+    FROM objects
+)"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.config import checkpoint_root, configure, size_checked_broadcast, work_dir
-from linkpulse.functions.messages import decode_messages, encode_messages
+from linkpulse.functions.messages import DECODED_MESSAGES_CTE, decode_messages, encode_messages
 from linkpulse.operators import approx, distance, quality, road_metrics, runs, topic_audit
 from linkpulse.operators.link_stats import merge_link_stats, partial_link_stats, with_link_attributes
 from linkpulse.operators.positions import with_event_date
@@ -248,3 +248,42 @@ SELECT partition, time_bucket(INTERVAL 1 MINUTE, timestamp) AS window_start, cou
        sum(coalesce(octet_length(value), 0)) AS payload_bytes
 FROM r GROUP BY 1, 2
 """
+
+_RECORDS = f"""{DECODED_MESSAGES_CTE},
+records AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM decoded)"""
+
+UNDECODABLE_MESSAGES_SQL = f"""
+WITH {_RECORDS}
+SELECT partition, "offset", value_text,
+       CASE WHEN value IS NULL THEN 'null_value' WHEN j IS NULL THEN 'unparsable' ELSE 'no_fields' END AS reason
+FROM records
+WHERE name IS NULL AND origin IS NULL AND destination IS NULL AND time IS NULL AND link IS NULL
+  AND position IS NULL AND spacing IS NULL AND speed IS NULL
+"""
+
+_PRESENT = "json_type(j, '$.{f}') IS NOT NULL AND json_type(j, '$.{f}') <> 'NULL'"
+_TEXT_ERROR = "count(*) FILTER (WHERE " + _PRESENT + " AND json_type(j, '$.{f}') IN ('OBJECT', 'ARRAY'))"
+_NUMBER_ERROR = "count(*) FILTER (WHERE " + _PRESENT + " AND json_type(j, '$.{f}') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'))"
+_TIME_ERROR = (
+    "count(*) FILTER (WHERE " + _PRESENT.format(f="time")
+    + " AND (json_type(j, '$.time') <> 'VARCHAR' OR try_strptime(j ->> '$.time', '%d/%m/%Y %H:%M:%S') IS NULL))"
+)
+
+FIELD_TYPE_ERRORS_SQL = f"""
+WITH {_RECORDS},
+c AS (SELECT {_TEXT_ERROR.format(f="name")} AS name, {_TEXT_ERROR.format(f="origin")} AS origin,
+             {_TEXT_ERROR.format(f="destination")} AS destination, {_TIME_ERROR} AS time,
+             {_TEXT_ERROR.format(f="link")} AS link, {_NUMBER_ERROR.format(f="position")} AS position,
+             {_NUMBER_ERROR.format(f="spacing")} AS spacing, {_NUMBER_ERROR.format(f="speed")} AS speed
+      FROM records WHERE j IS NOT NULL),
+u AS (UNPIVOT c ON name, origin, destination, time, link, position, spacing, speed INTO NAME field VALUE records)
+SELECT field, records FROM u WHERE records > 0
+"""
+
+LATE_MESSAGE_REPORT_SQL = f"""
+WITH {_RECORDS},
+n AS (SELECT *, max(time) OVER (ORDER BY timestamp, partition, "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM records)
+SELECT partition, "offset", time, timestamp AS arrival, CAST(floor(epoch(newest) - epoch(time)) AS BIGINT) AS lag_seconds
+FROM n WHERE time IS NOT NULL AND time < newest - INTERVAL 10 SECOND
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.config import configure, work_dir
-from linkpulse.functions.messages import decode_messages
+from linkpulse.functions.messages import DECODED_MESSAGES_CTE, decode_messages
 from linkpulse.operators import road_metrics, trips
 from linkpulse.operators.link_stats import merged_speed
 from linkpulse.plans.params import REPLAY_START
@@ -193,3 +193,71 @@ def stuck_vehicle_alerts(spark: SparkSession, data_dir: str, min_seconds: int =
     )
     long_enough = F.unix_seconds("stuck_until") - F.unix_seconds("stuck_from") >= min_seconds
     return episodes.where(long_enough).select("name", "link", "stuck_from", "stuck_until", "instants")
+
+
+# Reference SQL (DuckDB): final results of the streams over the whole topic.
+
+_POSITIONS = "name, origin, destination, time, link, position, spacing, speed"
+
+INGEST_RAW_POSITIONS_SQL = f"WITH {DECODED_MESSAGES_CTE} SELECT {_POSITIONS} FROM decoded"
+
+LINK_STATS_OVER_STREAM_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT time, link, count(*) AS vcount, avg(speed) AS vspeed FROM decoded GROUP BY time, link
+"""
+
+STREAM_MESSAGE_COUNT_SQL = "SELECT count(*) AS messages FROM position_messages"
+
+LAND_TOPIC_ARCHIVE_SQL = """
+SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", timestamp, value,
+       CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS arrival_date
+FROM position_messages
+"""
+
+STREAM_DEDUPE_POSITIONS_SQL = f"WITH {DECODED_MESSAGES_CTE} SELECT DISTINCT {_POSITIONS} FROM decoded WHERE time IS NOT NULL"
+
+LATEST_VEHICLE_POSITIONS_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY time DESC, timestamp DESC, partition DESC, "offset" DESC) AS rn
+      FROM decoded WHERE name IS NOT NULL AND time IS NOT NULL)
+SELECT name, time, link, position, speed FROM r WHERE rn = 1
+"""
+
+VEHICLE_SESSIONS_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+d AS (SELECT name, time FROM decoded WHERE name IS NOT NULL AND time IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(time) OVER w IS NULL OR time - lag(time) OVER w > INTERVAL 30 SECOND THEN 1 ELSE 0 END AS nw
+      FROM d WINDOW w AS (PARTITION BY name ORDER BY time)),
+s AS (SELECT *, sum(nw) OVER (PARTITION BY name ORDER BY time ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT name, min(time) AS session_start, max(time) + INTERVAL 30 SECOND AS session_end, count(*) AS observations
+FROM s GROUP BY name, sid
+"""
+
+SLIDING_LINK_COUNTS_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+d AS (SELECT name, link, CAST(floor(epoch(time) / 5) * 5 AS BIGINT) AS last_start FROM decoded WHERE time IS NOT NULL),
+w AS (SELECT name, link, last_start - 5 * k AS ws FROM d, range(0, 12) AS r(k))
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 60) AS window_end, link,
+       count(*) AS observations, count(DISTINCT name) AS vehicles
+FROM w GROUP BY ws, link
+"""
+
+STREAM_OD_DEMAND_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+f AS (SELECT name, origin, destination, min(time) AS fs FROM decoded
+      WHERE name IS NOT NULL AND time IS NOT NULL GROUP BY name, origin, destination),
+b AS (SELECT to_timestamp(floor(epoch(fs) / 30) * 30) AS ws, origin, destination FROM f)
+SELECT ws AS window_start, ws + INTERVAL 30 SECOND AS window_end, origin, destination, count(*) AS vehicles
+FROM b GROUP BY ws, origin, destination
+"""
+
+STUCK_VEHICLE_ALERTS_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+s AS (SELECT DISTINCT name, link, time FROM decoded
+      WHERE name IS NOT NULL AND link IS NOT NULL AND time IS NOT NULL AND speed >= 0 AND speed < 1.0),
+g AS (SELECT *, CASE WHEN lag(time) OVER w IS NULL OR time - lag(time) OVER w <> INTERVAL 5 SECOND THEN 1 ELSE 0 END AS nw
+      FROM s WINDOW w AS (PARTITION BY name, link ORDER BY time)),
+r AS (SELECT *, sum(nw) OVER (PARTITION BY name, link ORDER BY time ROWS UNBOUNDED PRECEDING) AS rid FROM g)
+SELECT name, link, min(time) AS stuck_from, max(time) AS stuck_until, count(*) AS instants
+FROM r GROUP BY name, link, rid HAVING max(time) - min(time) >= INTERVAL 60 SECOND
+"""
