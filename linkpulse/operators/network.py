@@ -2,22 +2,21 @@
 
 Shortest paths use min-plus path doubling on an arc table: each round joins
 the current best-known paths with themselves on the middle node, so after
-``k`` rounds every shortest path of up to ``2**k`` links is known, and the
-loop stops once a round improves nothing. Every round is a shuffle join and
+``k`` rounds every shortest path of up to ``2**k`` links is known. Every
+round is a shuffle join and
 an aggregation; its result is checkpointed to the shared checkpoint folder so
 lineage stays short and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.operators.trips import road_rows
 
-MAX_ROUNDS = 64
-
-
 def _arcs(road_links: DataFrame, cost: F.Column) -> DataFrame:
     return road_links.select(F.col("from_node").alias("src"), F.col("to_node").alias("dst"), cost.alias("cost"))
 
@@ -25,23 +24,21 @@ def _arcs(road_links: DataFrame, cost: F.Column) -> DataFrame:
 def shortest_paths(arcs: DataFrame) -> DataFrame:
     """Least total cost for every ordered pair of distinct nodes joined by a directed path.
 
-    ``arcs`` has columns ``src, dst, cost`` with non-negative costs.
+    ``arcs`` has columns ``src, dst, cost`` with non-negative costs. A
+    shortest path visits each of the ``n`` nodes at most once, so it has at
+    most ``n - 1`` links, and ``ceil(log2(n - 1))`` doubling rounds find all
+    of them; no per-round convergence test is needed.
     """
     best = arcs.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.min("cost").alias("cost"))
     best = best.checkpoint()
-    for _ in range(MAX_ROUNDS):
+    nodes = best.select(F.col("src").alias("node")).union(best.select(F.col("dst").alias("node"))).distinct().count()
+    rounds = math.ceil(math.log2(nodes - 1)) if nodes > 2 else 0
+    for _ in range(rounds):
         a, b = best.alias("a"), best.alias("b")
         longer = a.join(b, F.col("a.dst") == F.col("b.src")).where(F.col("a.src") != F.col("b.dst")).select(
             F.col("a.src").alias("src"), F.col("b.dst").alias("dst"), (F.col("a.cost") + F.col("b.cost")).alias("cost")
         )
-        nxt = best.unionByName(longer).groupBy("src", "dst").agg(F.min("cost").alias("cost")).checkpoint()
-        improved = nxt.alias("n").join(best.alias("o"), ["src", "dst"], "left").where(
-            F.col("o.cost").isNull() | (F.col("n.cost") < F.col("o.cost"))
-        )
-        done = improved.limit(1).count() == 0
-        best = nxt
-        if done:
-            break
+        best = best.unionByName(longer).groupBy("src", "dst").agg(F.min("cost").alias("cost")).checkpoint()
     return best
 
 

@@ -115,3 +115,32 @@ def test_bad_bounds_raise():
         parse_bound("2024-09-30 23:59:50")
     with pytest.raises(ValueError):
         parse_bound("31/09/2024 00:00:00")
+
+
+def test_report_agrees_with_single_questions(spark, data_root):
+    import os
+
+    from linkpulse.plans import questions
+
+    for folder in ("sf0.001", "odd"):
+        path = os.path.join(data_root, folder)
+        if not os.path.isdir(path):
+            continue
+        report = {r["question"]: r for r in questions.traffic_report(spark, path).collect()}
+        q1 = questions.least_busy_link(spark, path).first()
+        q2 = questions.fastest_link(spark, path).first()
+        q3 = questions.longest_distance_vehicle(spark, path).first()
+        assert (report["least_busy_link"]["time"], report["least_busy_link"]["subject"], report["least_busy_link"]["value"]) == (q1["time"], q1["link"], float(q1["vcount"]))
+        assert (report["fastest_link"]["time"], report["fastest_link"]["subject"], report["fastest_link"]["value"]) == tuple(q2)
+        assert (report["longest_distance_vehicle"]["subject"], report["longest_distance_vehicle"]["value"]) == tuple(q3)
+
+
+def test_report_raises_on_an_empty_range(spark, data_root):
+    import os
+
+    from linkpulse.plans import questions
+
+    with pytest.raises(ValueError):
+        questions.traffic_report(spark, os.path.join(data_root, "sf0.001"), "01/01/2000 00:00:00", "01/01/2000 00:10:00")
+    with pytest.raises(ValueError):
+        questions.traffic_report(spark, os.path.join(data_root, "sf0.001"), "2026-03-31", "01/04/2026 00:15:00")
