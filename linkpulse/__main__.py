@@ -19,6 +19,7 @@ MODULES = ("questions", "exports", "stores", "network", "streams")
 
 
 def resolve(job: str):
+    """The job function named ``<module>.<function>`` in ``linkpulse.plans``."""
     module, _, name = job.partition(".")
     if module not in MODULES or not name:
         raise SystemExit(f"job must be <module>.<function> with module one of {', '.join(MODULES)}")
@@ -26,6 +27,7 @@ def resolve(job: str):
 
 
 def main() -> None:
+    """Parse the command line, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="linkpulse", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="for example questions.traffic_report")
     parser.add_argument("data_dir", help="folder holding the telemetry tables")

@@ -19,11 +19,13 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def approx_distinct_vehicles_per_link(raw: DataFrame) -> DataFrame:
+    """Estimated distinct vehicle names per link (rows with a link and a name)."""
     rows = raw.where(F.col("link").isNotNull() & F.col("name").isNotNull())
     return rows.groupBy("link").agg(F.approx_count_distinct("name", DISTINCT_RSD).alias("vehicles"))
 
 
 def approx_speed_percentiles(raw: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.85, 0.95)) -> DataFrame:
+    """Exact row count and approximate speed percentiles per link, sentinel -1 speeds left out."""
     rows = raw.where(F.col("link").isNotNull() & F.col("speed").isNotNull() & (F.col("speed") >= 0))
     pct = F.percentile_approx("speed", list(quantiles), PERCENTILE_ACCURACY)
     names = [f"p{round(q * 100)}" for q in quantiles]

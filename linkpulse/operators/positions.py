@@ -57,6 +57,7 @@ def is_road(link: Column) -> Column:
 
 
 def is_trip_end(link: Column) -> Column:
+    """The finished-trip sentinel link (null-safe)."""
     return link.eqNullSafe(TRIP_END_LINK)
 
 

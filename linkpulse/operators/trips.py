@@ -18,6 +18,7 @@ from linkpulse.operators.positions import is_road, is_trip_end, to_positions
 
 
 def road_rows(trajectories: DataFrame) -> DataFrame:
+    """Rows on a road: link neither null nor a sentinel."""
     return trajectories.where(is_road(F.col("link")))
 
 

@@ -52,51 +52,63 @@ def link_stats_from_trajectories(spark: SparkSession, data_dir: str, start: str
 
 
 def vehicle_link_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last sighting and distinct logged instants of each vehicle on each road link."""
     return trips.link_dwell(_trajectories(spark, data_dir))
 
 
 def mean_link_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per road link, vehicles that used it and their mean and longest time on it."""
     return trips.mean_link_travel_time(_trajectories(spark, data_dir))
 
 
 def vehicle_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's ordered list of road links travelled."""
     return trips.vehicle_routes(_trajectories(spark, data_dir))
 
 
 def turning_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link-to-link turning matrix: moves and vehicles per pair of consecutive road links."""
     return trips.turning_movements(_trajectories(spark, data_dir))
 
 
 def route_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle, moves between network links and those whose links do not meet at a node."""
     road_links = size_checked_broadcast(read_table(spark, data_dir, "road_links"))
     return trips.route_continuity(_trajectories(spark, data_dir), road_links)
 
 
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per trip: departure and arrival offsets, completion and distance."""
     return trips.trip_summary(_trajectories(spark, data_dir))
 
 
 def od_travel_time_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed trips and their mean and longest travel time per origin-destination pair."""
     return trips.od_travel_time_matrix(_trajectories(spark, data_dir))
 
 
 def link_flow_rate(spark: SparkSession, data_dir: str, start: str = REPLAY_START) -> DataFrame:
+    """Vehicles entering each road link per five-minute interval."""
     return trips.link_flow_rate(_trajectories(spark, data_dir), start)
 
 
 def od_demand_measured(spark: SparkSession, data_dir: str, start: str = REPLAY_START) -> DataFrame:
+    """Measured demand: vehicles first seen per origin-destination pair and 30-second interval."""
     return trips.od_demand_measured(_trajectories(spark, data_dir), start)
 
 
 def link_travel_time_reliability(spark: SparkSession, data_dir: str, start: str = REPLAY_START) -> DataFrame:
+    """Median, 95th percentile and buffer index of time on each road link per hour of entry."""
     return trips.link_travel_time_reliability(_trajectories(spark, data_dir), start)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, non-null count and row count of every trajectory column."""
     return quality.column_profile(_trajectories(spark, data_dir))
 
 
 def trajectory_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of the export's known defects, one row per issue."""
     return quality.trajectory_quality(_trajectories(spark, data_dir))
 
 

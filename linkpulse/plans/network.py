@@ -16,14 +16,17 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def free_flow_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortest free-flow travel time between every ordered pair of connected nodes."""
     return network.free_flow_shortest_paths(_links(spark, data_dir))
 
 
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strongly connected component (smallest member name) and its size for every node."""
     return network.strongly_connected_components(_links(spark, data_dir))
 
 
 def observed_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fastest observed travel time between boundary nodes, links weighted by measured time on them."""
     links = _links(spark, data_dir)
     return network.observed_shortest_paths(read_table(spark, data_dir, "trajectories"), links)
 

@@ -42,49 +42,60 @@ def stored_link_stats_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_stats_with_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged statistics with the road attributes of their link; other links keep empty attributes."""
     return with_link_attributes(_merged(spark, data_dir), _roads(spark, data_dir))
 
 
 def link_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles per kilometre and lane on each road link at each instant."""
     return road_metrics.link_density(_merged(spark, data_dir), _roads(spark, data_dir))
 
 
 def link_speed_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per road link, mean per-instant speed relative to free-flow speed."""
     return road_metrics.link_speed_index(_merged(spark, data_dir), _roads(spark, data_dir))
 
 
 def speed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instants whose speed is more than three deviations from the link's mean."""
     return road_metrics.speed_anomalies(_merged(spark, data_dir), _roads(spark, data_dir))
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive instants below 30% of a road link's free-flow speed."""
     return road_metrics.congestion_episodes(_merged(spark, data_dir), _roads(spark, data_dir))
 
 
 def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of recorded instants at which each road link had a statistic."""
     return road_metrics.link_coverage(_read(spark, data_dir, "link_batch_stats"), _read(spark, data_dir, "road_links"))
 
 
 def signal_group_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and mean speeds per day and signal group, with day and overall totals."""
     return road_metrics.signal_group_rollup(_read(spark, data_dir, "link_batch_stats"), _roads(spark, data_dir))
 
 
 def link_speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed speed forecast for the next instants of every road link."""
     return road_metrics.link_speed_forecast(_merged(spark, data_dir), _roads(spark, data_dir))
 
 
 def split_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instants and links whose statistics are spread over several stored rows."""
     return quality.split_ticks(_read(spark, data_dir, "link_batch_stats"))
 
 
 # Raw store.
 
 def link_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Farthest position of each named vehicle on each link over the raw store."""
     raw = _read(spark, data_dir, "raw_positions").where(F.col("name").isNotNull())
     return distance.link_progress(raw)
 
 
 def vehicle_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total distance per vehicle name over the raw store (per-link maxima summed)."""
     raw = _read(spark, data_dir, "raw_positions").where(F.col("name").isNotNull())
     return distance.vehicle_distance(raw, trip_end="keep")
 
@@ -104,47 +115,58 @@ def link_interval_stats(spark: SparkSession, data_dir: str, interval: str = "5 m
 
 
 def speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed speeds per link in 5 m/s bins."""
     return road_metrics.speed_histogram(_read(spark, data_dir, "raw_positions"))
 
 
 def position_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows on known roads with a position off the link or a negative speed."""
     return quality.position_out_of_range(_read(spark, data_dir, "raw_positions"), _roads(spark, data_dir))
 
 
 def raw_restart_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw store without rows a restart wrote again, keeping the earliest batch's copy."""
     return quality.restart_dedupe(_read(spark, data_dir, "raw_positions"))
 
 
 def store_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instants and links whose raw row count differs from the stored statistics' count."""
     return quality.store_consistency(_read(spark, data_dir, "raw_positions"), _read(spark, data_dir, "link_batch_stats"))
 
 
 def unknown_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link values in the telemetry tables that are neither a known road nor a sentinel."""
     tables = {t: _read(spark, data_dir, t) for t in ("trajectories", "raw_positions", "link_batch_stats")}
     return quality.unknown_links(tables, _roads(spark, data_dir))
 
 
 def approx_distinct_vehicles_per_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct vehicles per link over the raw store."""
     return approx.approx_distinct_vehicles_per_link(_read(spark, data_dir, "raw_positions"))
 
 
 def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 85th and 95th percentile speed per link."""
     return approx.approx_speed_percentiles(_read(spark, data_dir, "raw_positions"))
 
 
 def approx_heavy_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten links with the most stored observations."""
     return approx.heavy_links(_read(spark, data_dir, "raw_positions"))
 
 
 def run_identification(spark: SparkSession, data_dir: str, gap: int = RUN_GAP_SECONDS) -> DataFrame:
+    """Simulation runs found by gaps in time, with their rows and vehicles."""
     return runs.run_summary(_read(spark, data_dir, "raw_positions"), gap)
 
 
 def run_longest_distance_vehicle(spark: SparkSession, data_dir: str, gap: int = RUN_GAP_SECONDS) -> DataFrame:
+    """Per simulation run, the vehicle that travelled farthest."""
     return runs.run_farthest_vehicle(_read(spark, data_dir, "raw_positions"), gap)
 
 
 def od_flow_between_boundaries(spark: SparkSession, data_dir: str, gap: int = RUN_GAP_SECONDS) -> DataFrame:
+    """Distinct vehicles per run and origin-destination pair."""
     return runs.od_flow_per_run(_read(spark, data_dir, "raw_positions"), gap)
 
 
@@ -188,22 +210,27 @@ def undecodable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_type_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per message field, records holding a value that cannot be read as its type."""
     return topic_audit.field_type_errors(_read(spark, data_dir, "position_messages"))
 
 
 def offset_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, missing and repeated offsets among the landed records."""
     return topic_audit.offset_gaps(_read(spark, data_dir, "position_messages"))
 
 
 def arrival_throughput_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and payload bytes per topic partition and minute of arrival."""
     return topic_audit.arrival_throughput(_read(spark, data_dir, "position_messages"))
 
 
 def event_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 99th percentile arrival delay per topic partition."""
     return approx.lag_percentiles(topic_audit.event_lag(_read(spark, data_dir, "position_messages")))
 
 
 def late_message_report(spark: SparkSession, data_dir: str, lateness_seconds: int = 10) -> DataFrame:
+    """Records whose event time lags the newest one already received by more than the lateness."""
     checkpoint_root(spark)
     return topic_audit.late_messages(_read(spark, data_dir, "position_messages"), lateness_seconds)
 

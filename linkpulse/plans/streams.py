@@ -129,39 +129,47 @@ def replay_trajectories_to_topic(
 # Live statistics.
 
 def stream_message_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of records received on the topic."""
     return _complete(spark, live.message_count(_records(spark, data_dir)), "message_count")
 
 
 def stream_link_stats_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live per-instant link counts and mean speeds, re-emitted in full after every micro-batch."""
     decoded = decode_messages(_records(spark, data_dir))
     return _complete(spark, live.link_stats_complete(decoded), "link_stats_complete")
 
 
 def stream_link_stats_watermarked(spark: SparkSession, data_dir: str, lateness: str = "10 seconds") -> DataFrame:
+    """Live per-instant link statistics emitted once, final, when the watermark passes the instant."""
     decoded = decode_messages(_records(spark, data_dir))
     return _append(spark, live.link_stats_watermarked(decoded, lateness), "link_stats_watermarked")
 
 
 def stream_dedupe_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decoded stream without repeated observations (retries and double landing)."""
     decoded = decode_messages(_records(spark, data_dir))
     return _append(spark, live.dedupe_positions(decoded), "dedupe_positions")
 
 
 def latest_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's newest observation, kept live."""
     return _complete(spark, live.latest_positions(_records(spark, data_dir)), "latest_positions")
 
 
 def vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's activity sessions, split by gaps of more than 30 seconds."""
     decoded = decode_messages(_records(spark, data_dir))
     return _complete(spark, live.vehicle_sessions(decoded), "vehicle_sessions")
 
 
 def sliding_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations and distinct vehicles per link over one-minute windows sliding by 5 seconds."""
     decoded = decode_messages(_records(spark, data_dir))
     return _complete(spark, live.sliding_link_counts(decoded), "sliding_link_counts")
 
 
 def stream_distinct_vehicles_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct vehicles per minute of event time."""
     decoded = decode_messages(_records(spark, data_dir))
     return _complete(spark, live.distinct_vehicles_per_minute(decoded), "distinct_vehicles_per_minute")
 

@@ -43,10 +43,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_trajectories(spark: SparkSession, path: str) -> DataFrame:
+    """A trajectory export kept as Parquet."""
     return read_parquet(spark, path, TRAJECTORY_SCHEMA)
 
 
 def read_road_links(spark: SparkSession, path: str) -> DataFrame:
+    """The road-link dimension."""
     return read_parquet(spark, path, ROAD_LINK_SCHEMA)
 
 
@@ -56,8 +58,10 @@ def read_topic_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_raw_store(spark: SparkSession, path: str) -> DataFrame:
+    """The raw positions store (a file or a partitioned folder)."""
     return read_parquet(spark, path, RAW_STORE_SCHEMA)
 
 
 def read_link_stats_store(spark: SparkSession, path: str) -> DataFrame:
+    """The per-batch link statistics store (a file or a partitioned folder)."""
     return read_parquet(spark, path, LINK_STATS_STORE_SCHEMA)
