@@ -15,7 +15,7 @@ from linkpulse.operators.positions import to_positions, with_event_date
 from linkpulse.plans.params import REPLAY_START
 from linkpulse.schemas import POSITION_COLUMNS, TRAJECTORY_SCHEMA
 from linkpulse.sources import files
-from linkpulse.sources.store import overwrite_partitions
+from linkpulse.sources.store import ROWS_PER_FILE, overwrite_partitions
 from linkpulse.sources.tables import read_table
 
 
@@ -24,14 +24,14 @@ def _trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trajectories")
 
 
-def backfill_raw_positions(trajectories: DataFrame, store: str, start: str = REPLAY_START, files_per_date: int = 4) -> None:
+def backfill_raw_positions(trajectories: DataFrame, store: str, start: str = REPLAY_START, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Load replayed observations of an export into a raw store partitioned by event date.
 
     Dynamic partition overwrite replaces the dates being loaded, so loading
     the same export again replaces its rows instead of adding copies.
     """
     rows = with_event_date(to_positions(trajectories, start))
-    overwrite_partitions(rows, store, partition_by=("event_date",), files_per_partition=files_per_date)
+    overwrite_partitions(rows, store, partition_by=("event_date",), rows_per_file=rows_per_file)
 
 
 def backfill_raw_positions_from_trajectories(spark: SparkSession, data_dir: str, start: str = REPLAY_START) -> DataFrame:
@@ -46,7 +46,7 @@ def link_stats_from_trajectories(spark: SparkSession, data_dir: str, start: str
     """Per-instant link counts and mean speeds straight from the export, stored by event date."""
     positions = to_positions(_trajectories(spark, data_dir), start)
     out = f"{work_dir(spark, 'link_stats_from_trajectories')}/link_stats"
-    overwrite_partitions(with_event_date(link_stats(positions)), out, partition_by=("event_date",), files_per_partition=4)
+    overwrite_partitions(with_event_date(link_stats(positions)), out, partition_by=("event_date",), rows_per_file=ROWS_PER_FILE)
     schema = "time timestamp, link string, vcount bigint, vspeed double, event_date date"
     return spark.read.schema(schema).parquet(out).select("time", "link", "vcount", "vspeed")
 

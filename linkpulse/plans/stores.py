@@ -181,7 +181,7 @@ def message_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_link_stats(raw: DataFrame, stats_store: str) -> None:
     """Recompute per-batch statistics from raw rows and overwrite only those batches."""
     rows = partial_link_stats(raw, by=("batch_id", "time", "link"))
-    store_io.overwrite_partitions(with_event_date(rows).select(*LINK_STATS_STORE_COLUMNS), stats_store, files_per_partition=1)
+    store_io.overwrite_partitions(with_event_date(rows).select(*LINK_STATS_STORE_COLUMNS), stats_store, rows_per_file=store_io.ROWS_PER_FILE)
 
 
 def rebuild_link_stats_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,10 +193,10 @@ def rebuild_link_stats_from_raw(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def compact_stored_tables(spark: SparkSession, data_dir: str, files_per_date: int = 1) -> DataFrame:
+def compact_stored_tables(spark: SparkSession, data_dir: str, rows_per_file: int = store_io.ROWS_PER_FILE) -> DataFrame:
     """Compact the raw store into a few files per event date; returns the compacted store."""
     target = f"{work_dir(spark, 'compact_raw_positions')}/raw_positions"
-    store_io.compact(_read(spark, data_dir, "raw_positions"), target, files_per_date)
+    store_io.compact(_read(spark, data_dir, "raw_positions"), target, rows_per_file)
     return read_raw_store(spark, target).select(*RAW_STORE_COLUMNS)
 
 

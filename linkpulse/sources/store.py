@@ -15,25 +15,51 @@ from pyspark.sql import functions as F
 STORE_PARTITIONS = ("event_date", "batch_id")
 
 
+# Rows per output file for bulk rewrites: about 128 to 256 MB of Parquet for
+# the narrow telemetry rows.
+ROWS_PER_FILE = 4_000_000
+
+
+def with_file_buckets(df: DataFrame, partition_by: tuple[str, ...], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Add ``_bucket``: rows of each partition folder spread over enough files.
+
+    A folder with ``n`` rows gets ``ceil(n / rows_per_file)`` buckets, so a
+    folder holding a large share of the data is written by as many tasks as
+    its size needs, and a small one by a single task. The per-folder counts
+    are one row per folder; they are broadcast after a size check.
+    """
+    from linkpulse.config import size_checked_broadcast
+
+    counts = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_rows"))
+    buckets = counts.select(
+        *[F.col(c).alias(f"_key_{c}") for c in partition_by],
+        F.ceil(F.col("_rows") / rows_per_file).cast("int").alias("_buckets"),
+    )
+    cond = F.lit(True)
+    for c in partition_by:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_key_{c}"))
+    joined = df.join(size_checked_broadcast(buckets), cond, "left").select(*df.columns, "_buckets")
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_buckets"))
+    return joined.withColumn("_bucket", spread).drop("_buckets")
+
+
 def overwrite_partitions(
-    df: DataFrame, path: str, partition_by: tuple[str, ...] = STORE_PARTITIONS, files_per_partition: int | None = None
+    df: DataFrame, path: str, partition_by: tuple[str, ...] = STORE_PARTITIONS, rows_per_file: int | None = None
 ) -> None:
     """Write rows into a partitioned Parquet folder, replacing only their partitions.
 
-    With ``files_per_partition`` unset every task writes its own rows, which
-    suits a micro-batch (one batch id, one or two dates) read from many topic
+    Without ``rows_per_file`` every task writes its own rows, which suits a
+    micro-batch (one batch id, one or two dates) read from many topic
     partitions: no shuffle, and the write is as parallel as the read. Bulk
-    rewrites that touch many folders (thousands of batches) set it, so rows
-    are first clustered by folder and each folder gets that many files
-    instead of one per task; rows are hash-spread within a folder so a large
-    one is written by several tasks.
+    rewrites that touch many folders (thousands of batches, whole days) set
+    it: rows are clustered by folder and spread over files of about that
+    many rows, instead of one file per task in every folder.
     """
-    if files_per_partition:
+    if rows_per_file:
         # An explicit count keeps adaptive execution from coalescing the
         # write of many small folders into a single serial writer.
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-        df = df.withColumn("_salt", salt).repartition(n, *partition_by, "_salt").drop("_salt")
+        df = with_file_buckets(df, partition_by, rows_per_file).repartition(n, *partition_by, "_bucket").drop("_bucket")
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -42,18 +68,19 @@ def overwrite_partitions(
     )
 
 
-def compact(df: DataFrame, path: str, files_per_date: int = 1) -> None:
+def compact(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite a store into a few files per event date.
 
-    Rows are hash-spread over ``files_per_date`` buckets inside each date, so a
-    date holding a large share of the rows is written by several tasks rather
-    than one. Spark's commit protocol publishes the new files only when every
-    task has finished, so readers never see a half-written copy.
+    Each date gets ``ceil(rows / rows_per_file)`` files, so a date holding a
+    large share of the rows is written by several tasks rather than one.
+    Spark's commit protocol publishes the new files only when every task has
+    finished, so readers never see a half-written copy; the source is never
+    modified.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_date))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.withColumn("_bucket", bucket)
-        .repartition("event_date", "_bucket")
+        with_file_buckets(df, ("event_date",), rows_per_file)
+        .repartition(n, "event_date", "_bucket")
         .drop("_bucket")
         .write.mode("errorifexists")
         .partitionBy("event_date")
