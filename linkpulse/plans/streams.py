@@ -105,9 +105,14 @@ def land_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_trajectories_to_topic(
-    spark: SparkSession, data_dir: str, start: str = REPLAY_START, ticks_per_batch: int = 1, step_seconds: float = 0.0
+    spark: SparkSession, data_dir: str, start: str = REPLAY_START, ticks_per_batch: int = 60, step_seconds: float = 0.0
 ) -> DataFrame:
-    """Replay the export to a topic folder tick by tick; returns the published messages."""
+    """Replay the export to a topic folder in tick order; returns the published messages.
+
+    This catch-up replay sends five simulated minutes (60 ticks) per
+    micro-batch as fast as the sink accepts; a live replay uses
+    ``ticks_per_batch=1, step_seconds=5``, one tick every 5 seconds.
+    """
     configure(spark)
     base = work_dir(spark, "replay")
     sink = TopicSink(topic="traffic.positions", path=f"{base}/topic")
