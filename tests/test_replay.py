@@ -45,3 +45,25 @@ def test_replay_sends_ticks_in_order(spark, scratch):
     )
     ticks = [spark.read.parquet(os.path.join(topic, f)).agg(F.max("tick_time")).first()[0] for _, f in files]
     assert ticks == sorted(ticks)
+
+
+def test_several_ticks_per_micro_batch_keep_tick_order_across_files(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    trajectories = spark.createDataFrame(ROWS, TRAJECTORY_SCHEMA)
+    replay(
+        spark,
+        trajectories,
+        "2026-03-31 23:30:00",
+        TopicSink(path=topic),
+        staging=os.path.join(scratch, "staging"),
+        checkpoint=os.path.join(scratch, "checkpoint"),
+        ticks_per_batch=3,
+    )
+    files = sorted(f for f in os.listdir(topic) if f.endswith(".parquet"))
+    spans = []
+    for f in files:
+        t = spark.read.parquet(os.path.join(topic, f)).agg(F.min("tick_time"), F.max("tick_time")).first()
+        if t[0] is not None:
+            spans.append((t[0], t[1]))
+    assert sum(spark.read.parquet(os.path.join(topic, f)).count() for f in files) == 3
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
