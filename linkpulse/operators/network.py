@@ -15,6 +15,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkpulse.config import checkpoint_root
 from linkpulse.operators.trips import road_rows
 
 def _arcs(road_links: DataFrame, cost: F.Column) -> DataFrame:
@@ -30,6 +31,7 @@ def shortest_paths(arcs: DataFrame) -> DataFrame:
     of them; no per-round convergence test is needed.
     """
     best = arcs.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.min("cost").alias("cost"))
+    checkpoint_root(best.sparkSession)
     best = best.checkpoint()
     nodes = best.select(F.col("src").alias("node")).union(best.select(F.col("dst").alias("node"))).distinct().count()
     rounds = math.ceil(math.log2(nodes - 1)) if nodes > 2 else 0

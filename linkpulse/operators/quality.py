@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.operators.positions import tick_offset
-from linkpulse.schemas import HORIZON_SECONDS, NUMBER_FIELDS, SENTINEL_LINKS, TICK_SECONDS, TRIP_END_LINK, WAITING_LINK
+from linkpulse.schemas import HORIZON_SECONDS, SENTINEL_LINKS, TICK_SECONDS, TRIP_END_LINK, WAITING_LINK
 
 
 def _unpivot(row: DataFrame, names: list[str], key: str, value: str) -> DataFrame:
@@ -84,8 +84,8 @@ def position_out_of_range(raw: DataFrame, road_links: DataFrame) -> DataFrame:
 def store_consistency(raw: DataFrame, stats: DataFrame) -> DataFrame:
     """(time, link) keys whose raw row count differs from the stored statistics' count.
 
-    Both sides are reduced to one row per key and unioned, so a null link
-    groups with itself and no join on nullable keys is needed.
+    Both sides are unioned and summed per key (reduced on the map side), so
+    a null link groups with itself and no join on nullable keys is needed.
     """
     r = raw.where(F.col("time").isNotNull()).select("time", "link", F.lit(1).cast("bigint").alias("r"), F.lit(0).cast("bigint").alias("s"))
     s = stats.where(F.col("time").isNotNull()).select("time", "link", F.lit(0).cast("bigint").alias("r"), F.col("vcount").alias("s"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkpulse.config import size_checked_broadcast
+from linkpulse.config import checkpoint_root, size_checked_broadcast
 from linkpulse.operators.distance import vehicle_distance
 
 _DAY_SECONDS = 86_400
@@ -51,6 +51,7 @@ def identify_runs(df: DataFrame, gap: int = 300) -> DataFrame:
     The distinct instants and the runs are checkpointed, so the store is
     scanned once for them and later joins reuse the small results.
     """
+    checkpoint_root(df.sparkSession)
     inst = _instants(df, gap).checkpoint()
     order = Window.orderBy("time")
     starts = _isolated(inst, gap, before=True).select(F.col("time").alias("run_start"), F.row_number().over(order).alias("run_id"))

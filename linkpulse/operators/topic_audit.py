@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkpulse.config import checkpoint_root
 from linkpulse.functions.messages import decode_messages, payload_text
 from linkpulse.functions.timefmt import parse_wire_time
 from linkpulse.schemas import POSITION_COLUMNS, TEXT_FIELDS
@@ -130,6 +131,7 @@ def late_messages(records: DataFrame, lateness_seconds: int = 10) -> DataFrame:
     decoded = decode_messages(distinct_records(records), keep=("partition", "offset", "timestamp"))
     order = ["timestamp", "partition", "offset"]
     rows = decoded.select(*order, "time", F.unix_micros("time").alias("t_us"))
+    checkpoint_root(records.sparkSession)
     n = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Materialised once, so the per-range maxima and the scan see the same ranges.
     ranged = rows.repartitionByRange(n, *order).withColumn("pid", F.spark_partition_id()).checkpoint()
