@@ -66,6 +66,16 @@ def sample_ticks(trajectories: DataFrame, step: int = TICK_SECONDS, horizon: int
     return trajectories.where(on_tick_grid(F.col("t"), step, horizon) & not_waiting(F.col("link")))
 
 
+def drop_bookkeeping(trajectories: DataFrame) -> DataFrame:
+    """Drop the export's row index and platoon size, which are not sent on the wire."""
+    return trajectories.drop("idx", "dn")
+
+
+def rename_to_wire(trajectories: DataFrame) -> DataFrame:
+    """Rename export columns to wire field names (``orig`` to ``origin``, ``x`` to ``position``, ...)."""
+    return trajectories.withColumnsRenamed({k: v for k, v in WIRE_NAMES.items() if k != v})
+
+
 def to_positions(trajectories: DataFrame, start: dt.datetime | str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Replayed observations of a trajectory export, in wire names and types.
 
@@ -73,18 +83,11 @@ def to_positions(trajectories: DataFrame, start: dt.datetime | str, keep: tuple[
     speed are narrowed to float32 as on the wire; ``idx`` and ``dn`` are
     dropped. ``keep`` carries further export columns along.
     """
-    rows = sample_ticks(trajectories)
-    cols = []
-    for c in POSITION_COLUMNS:
-        if c == "time":
-            cols.append(offset_to_time(F.col("t"), start).alias("time"))
-            continue
-        src = next(k for k, v in WIRE_NAMES.items() if v == c)
-        col = F.col(src)
-        if c in ("position", "spacing", "speed"):
-            col = col.cast("float")
-        cols.append(col.alias(c))
-    return rows.select(*cols, *keep)
+    rows = sample_ticks(trajectories).withColumn("time", offset_to_time(F.col("t"), start))
+    kept = rows.select(*[F.col(c).alias(f"_keep_{c}") for c in keep], *rows.columns)
+    wire = rename_to_wire(drop_bookkeeping(kept))
+    measures = {c: F.col(c).cast("float") for c in ("position", "spacing", "speed")}
+    return wire.withColumns(measures).select(*POSITION_COLUMNS, *[F.col(f"_keep_{c}").alias(c) for c in keep])
 
 
 def with_event_date(df: DataFrame) -> DataFrame:

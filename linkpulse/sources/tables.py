@@ -42,6 +42,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
 
 
+def read_store(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a store table, failing with a clear message when the store does not exist."""
+    from linkpulse.config import path_exists
+
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"store {table!r} not found at {path}")
+    return read_parquet(spark, path, TABLE_SCHEMAS[table])
+
+
 def read_trajectories(spark: SparkSession, path: str) -> DataFrame:
     """A trajectory export kept as Parquet."""
     return read_parquet(spark, path, TRAJECTORY_SCHEMA)

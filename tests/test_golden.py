@@ -144,3 +144,16 @@ def test_report_raises_on_an_empty_range(spark, data_root):
         questions.traffic_report(spark, os.path.join(data_root, "sf0.001"), "01/01/2000 00:00:00", "01/01/2000 00:10:00")
     with pytest.raises(ValueError):
         questions.traffic_report(spark, os.path.join(data_root, "sf0.001"), "2026-03-31", "01/04/2026 00:15:00")
+
+
+def test_full_ranked_list_when_k_is_none(positions):
+    merged = merge_link_stats(partial_link_stats(_range(positions)))
+    rows = ranking.least_busy_link(merged, k=None).collect()
+    assert len(rows) == 8 and [r["vcount"] for r in rows] == sorted(r["vcount"] for r in rows)
+
+
+def test_missing_store_fails_clearly(spark, scratch):
+    from linkpulse.sources.tables import read_store
+
+    with pytest.raises(FileNotFoundError):
+        read_store(spark, scratch + "/nothing-here", "raw_positions")
