@@ -66,6 +66,11 @@ def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return road_metrics.congestion_episodes(_merged(spark, data_dir), _roads(spark, data_dir))
 
 
+def link_level_of_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level of service (A to F) of every road link per hour, from its speed relative to free flow."""
+    return road_metrics.level_of_service(_merged(spark, data_dir), _roads(spark, data_dir))
+
+
 def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of recorded instants at which each road link had a statistic."""
     return road_metrics.link_coverage(_read(spark, data_dir, "link_batch_stats"), _read(spark, data_dir, "road_links"))
