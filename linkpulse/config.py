@@ -25,6 +25,14 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Streaming state (per vehicle, per instant and link, per window) lives in
+# RocksDB, off the JVM heap and spilled to local disk, unless the session
+# already chose another store. A query restarted from a checkpoint keeps the
+# store it was started with.
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Largest dimension we broadcast without a shuffle join.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -34,6 +42,8 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    if spark.conf.get(STATE_STORE_KEY, HEAP_STATE_STORE) in (HEAP_STATE_STORE, None, ""):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
     return spark
 
 
