@@ -50,6 +50,10 @@ def landed_table_source(data_dir: str, table: str = "position_messages") -> Topi
     return TopicSource(path=data_dir.rstrip("/"), file_glob=f"{table}.parquet")
 
 
+# Kafka's timestamp type for a time set by the broker when it appends a record.
+LOG_APPEND_TIME = 1
+
+
 @dataclass(frozen=True)
 class TopicSink:
     """Where messages are published: a Kafka topic or a folder of landed files."""
@@ -62,17 +66,33 @@ class TopicSink:
 def publish(messages: DataFrame, sink: TopicSink) -> None:
     """Send one keyless message per row of ``messages`` (a ``value`` text column).
 
-    The write returns once every message is acknowledged (Kafka) or committed
+    Kafka assigns partitions and offsets itself. A folder of landed records
+    gets the record columns a topic source delivers: ``partition`` and
+    ``offset`` from ``messages`` (both required), the append time as
+    ``timestamp`` and log-append as its type; other columns are kept. The
+    write returns once every message is acknowledged (Kafka) or committed
     (files), so nothing is left unflushed when it returns.
     """
-    keyless = messages.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), *[c for c in messages.columns if c != "value"])
+    key = F.lit(None).cast("binary").alias("key")
+    value = F.col("value").cast("binary").alias("value")
     if sink.kafka_options:
         (
-            keyless.select("key", "value")
+            messages.select(key, value)
             .write.format("kafka")
             .options(**sink.kafka_options)
             .option("topic", sink.topic)
             .save()
         )
         return
-    keyless.withColumn("topic", F.lit(sink.topic)).write.mode("append").parquet(sink.path)
+    extra = [c for c in messages.columns if c not in ("value", "partition", "offset")]
+    records = messages.select(
+        key,
+        value,
+        F.lit(sink.topic).alias("topic"),
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("bigint").alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(LOG_APPEND_TIME).alias("timestamp_type"),
+        *extra,
+    )
+    records.write.mode("append").parquet(sink.path)

@@ -67,3 +67,29 @@ def test_several_ticks_per_micro_batch_keep_tick_order_across_files(spark, scrat
             spans.append((t[0], t[1]))
     assert sum(spark.read.parquet(os.path.join(topic, f)).count() for f in files) == 3
     assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_replayed_topic_feeds_the_ingest_and_audits(spark, scratch):
+    from linkpulse.operators.topic_audit import offset_gaps
+    from linkpulse.sources.tables import read_raw_store
+    from linkpulse.sources.topic import TopicSource
+    from linkpulse.streaming import ingest
+
+    topic = os.path.join(scratch, "topic")
+    replay(
+        spark,
+        spark.createDataFrame(ROWS, TRAJECTORY_SCHEMA),
+        "2026-03-31 23:30:00",
+        TopicSink(path=topic),
+        staging=os.path.join(scratch, "staging"),
+        checkpoint=os.path.join(scratch, "checkpoint"),
+        ticks_per_batch=1,
+        partitions=2,
+    )
+    gaps = offset_gaps(spark.read.parquet(topic)).collect()
+    assert sum(r["records"] for r in gaps) == 3
+    assert all(r["missing"] == 0 and r["repeated"] == 0 and r["min_offset"] == 0 for r in gaps)
+    target = ingest.IngestTarget(*(os.path.join(scratch, d) for d in ("raw", "stats", "ingest-checkpoint")))
+    ingest.ingest_available(spark, TopicSource(path=topic), target)
+    names = sorted((r["name"], r["link"]) for r in read_raw_store(spark, target.raw_store).collect())
+    assert names == [("0", "N1I1"), ("0", "trip_end"), ("1", "E1I4")]
