@@ -93,3 +93,16 @@ def test_replayed_topic_feeds_the_ingest_and_audits(spark, scratch):
     ingest.ingest_available(spark, TopicSource(path=topic), target)
     names = sorted((r["name"], r["link"]) for r in read_raw_store(spark, target.raw_store).collect())
     assert names == [("0", "N1I1"), ("0", "trip_end"), ("1", "E1I4")]
+
+
+def test_registered_replay_round_trips_to_the_replayed_rows(spark, data_root):
+    from compare import assert_same
+    from linkpulse.functions.messages import decode_messages
+    from linkpulse.plans import exports, streams
+
+    folder = os.path.join(data_root, "sf0.001")
+    sent = streams.replay_trajectories_to_topic(spark, folder)
+    decoded = decode_messages(sent.select(F.col("value").cast("binary").alias("value")))
+    expected = f"SELECT name, origin, destination, time, link, position, spacing, speed FROM ({exports.BACKFILL_RAW_POSITIONS_SQL})"
+    assert_same(decoded, expected, folder, digits=12)
+    assert sent.where(F.col("tick_time") != F.to_timestamp(F.get_json_object("value", "$.time"), "dd/MM/yyyy HH:mm:ss")).count() == 0
