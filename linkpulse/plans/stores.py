@@ -199,7 +199,12 @@ def rebuild_link_stats_from_raw(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def compact_stored_tables(spark: SparkSession, data_dir: str, rows_per_file: int = store_io.ROWS_PER_FILE) -> DataFrame:
-    """Compact the raw store into a few files per event date; returns the compacted store."""
+    """Compact the raw store into a few files per event date; returns the compacted store.
+
+    The copy is complete before anything reads it. For a store registered
+    as a catalog table, ``sources.store.compact_table`` also switches the
+    table to the copy in one catalog update.
+    """
     target = f"{work_dir(spark, 'compact_raw_positions')}/raw_positions"
     store_io.compact(_read(spark, data_dir, "raw_positions"), target, rows_per_file)
     return read_raw_store(spark, target).select(*RAW_STORE_COLUMNS)

@@ -86,3 +86,19 @@ def compact(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> Non
         .partitionBy("event_date")
         .parquet(path)
     )
+
+
+def compact_table(spark, table: str, new_location: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Compact a store registered as a catalog table and switch the table to the copy.
+
+    The compacted copy is written completely to ``new_location`` first; only
+    then does the table's location move to it, in one catalog update, so a
+    reader of the table sees either the old files or the new ones, never a
+    mix. The old files are left in place for the owner of the store to
+    remove once no reader uses them.
+    """
+    compact(spark.table(table), new_location, rows_per_file)
+    quoted = new_location.replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{quoted}'")
+    spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)

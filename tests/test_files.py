@@ -20,3 +20,27 @@ def test_simulator_csv_gets_index_and_types(spark, scratch):
     assert [r["idx"] for r in rows] == [0, 1, 2]
     assert rows[1]["x"] == 350.0 and rows[1]["dn"] == 5 and rows[2]["v"] is None
     assert rows[2]["t"] == 7.5 and rows[2]["name"] == "1"
+
+
+def test_compacted_table_switches_to_the_complete_copy(spark, scratch):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from linkpulse.sources.store import compact_table
+
+    old = os.path.join(scratch, "raw_v1")
+    rows = spark.range(200).select(
+        F.col("id").cast("string").alias("name"), F.expr("date_add(DATE'2026-04-01', CAST(id % 2 AS INT))").alias("event_date")
+    )
+    rows.repartition(10).write.partitionBy("event_date").parquet(old)
+    spark.sql(f"CREATE TABLE raw_compaction_test (name STRING, event_date DATE) USING parquet PARTITIONED BY (event_date) LOCATION '{old}'")
+    spark.catalog.recoverPartitions("raw_compaction_test")
+    before = sorted(map(tuple, spark.table("raw_compaction_test").collect()))
+    new = os.path.join(scratch, "raw_v2")
+    compact_table(spark, "raw_compaction_test", new)
+    after = sorted(map(tuple, spark.table("raw_compaction_test").collect()))
+    assert after == before
+    assert len(glob.glob(os.path.join(new, "event_date=*", "*.parquet"))) == 2
+    assert len(glob.glob(os.path.join(old, "event_date=*", "*.parquet"))) == 20
+    spark.sql("DROP TABLE raw_compaction_test")
