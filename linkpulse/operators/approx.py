@@ -53,3 +53,11 @@ def lag_percentiles(records: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9
     return records.groupBy("partition").agg(F.count(F.lit(1)).alias("records"), pct.alias("_p")).select(
         "partition", "records", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]
     )
+
+
+# Reference SQL (DuckDB): the exact top ten, which the one-pass counts equal.
+
+APPROX_HEAVY_LINKS_SQL = """
+SELECT link, count(*) AS observations FROM raw_positions WHERE link IS NOT NULL
+GROUP BY link ORDER BY observations DESC, link ASC LIMIT 10
+"""

@@ -96,3 +96,49 @@ def observed_shortest_paths(trajectories: DataFrame, road_links: DataFrame, boun
         F.col("src").alias("from_node"), F.col("dst").alias("to_node"), F.col("cost").alias("travel_time")
     )
 
+
+
+# Reference SQL (DuckDB): Bellman-Ford style relaxation in a keyed recursive
+# query, keeping per (src, dst) the cheapest cost found so far.
+
+_RELAX = """
+paths(src, dst, cost) USING KEY (src, dst) AS (
+    SELECT src, dst, min(cost) FROM arcs WHERE src <> dst GROUP BY ALL
+    UNION
+    SELECT p.src, a.dst, min(p.cost + a.cost)
+    FROM paths p JOIN arcs a ON p.dst = a.src
+    LEFT JOIN recurring.paths q ON q.src = p.src AND q.dst = a.dst
+    WHERE p.src <> a.dst
+    GROUP BY p.src, a.dst
+    HAVING min(p.cost + a.cost) < coalesce(min(q.cost), 'infinity'::DOUBLE)
+)"""
+
+FREE_FLOW_SHORTEST_PATHS_SQL = f"""
+WITH RECURSIVE
+arcs AS (SELECT from_node AS src, to_node AS dst, length / free_flow_speed AS cost FROM road_links),
+{_RELAX}
+SELECT src AS from_node, dst AS to_node, cost AS travel_time FROM paths
+"""
+
+OBSERVED_SHORTEST_PATHS_SQL = f"""
+WITH RECURSIVE
+v AS (SELECT name, link, max(t) - min(t) AS d FROM trajectories
+      WHERE link IS NOT NULL AND link NOT IN ('trip_end', 'waiting_at_origin_node') GROUP BY name, link),
+o AS (SELECT link, avg(d) + 5 AS observed FROM v GROUP BY link),
+arcs AS (SELECT r.from_node AS src, r.to_node AS dst, coalesce(o.observed, r.length / r.free_flow_speed) AS cost
+         FROM road_links r LEFT JOIN o ON r.link = o.link),
+{_RELAX}
+SELECT src AS from_node, dst AS to_node, cost AS travel_time FROM paths
+WHERE src LIKE 'G%' AND dst LIKE 'G%'
+"""
+
+NETWORK_COMPONENTS_SQL = f"""
+WITH RECURSIVE
+arcs AS (SELECT from_node AS src, to_node AS dst, CAST(1 AS DOUBLE) AS cost FROM road_links),
+{_RELAX},
+nodes AS (SELECT from_node AS node FROM road_links UNION SELECT to_node FROM road_links),
+mutual AS (SELECT a.src, a.dst FROM paths a JOIN paths b ON a.src = b.dst AND a.dst = b.src)
+SELECT n.node, least(n.node, coalesce(min(m.dst), n.node)) AS component, count(m.dst) + 1 AS size
+FROM nodes n LEFT JOIN mutual m ON m.src = n.node
+GROUP BY n.node
+"""
