@@ -27,8 +27,14 @@ from linkpulse.schemas import TICK_SECONDS
 MIN_SPEED = 1.0
 
 
-def remaining_travel_time(trajectories: DataFrame, road_links: DataFrame, recent_rows: int = 3) -> DataFrame:
-    """One row per road observation of every vehicle with predicted and actual remaining seconds."""
+def remaining_travel_time(
+    trajectories: DataFrame, road_links: DataFrame, recent_rows: int = 3, history: DataFrame | None = None
+) -> DataFrame:
+    """One row per road observation of every vehicle with predicted and actual remaining seconds.
+
+    Link times are learned from ``history`` (another trajectory export, for
+    example earlier runs) when given, else from ``trajectories`` itself.
+    """
     links = road_links.select("link", "to_node", "length")
     on_network = trajectories.join(size_checked_broadcast(links), "link", "inner")
     w = Window.partitionBy("name").orderBy("t", "idx")
@@ -40,7 +46,7 @@ def remaining_travel_time(trajectories: DataFrame, road_links: DataFrame, recent
     rows = rows.withColumn("recent_speed", F.greatest(F.coalesce(recent, F.lit(MIN_SPEED)), F.lit(MIN_SPEED)))
     on_link = F.greatest(F.col("length") - F.col("x"), F.lit(0.0)) / F.col("recent_speed")
 
-    arcs = observed_link_costs(trajectories, road_links).select(
+    arcs = observed_link_costs(trajectories if history is None else history, road_links).select(
         F.col("from_node").alias("src"), F.col("to_node").alias("dst"), "cost"
     )
     paths = shortest_paths(arcs).select(
