@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.config import configure, work_dir
+from linkpulse.config import configure, path_exists, work_dir
 from linkpulse.functions.messages import DECODED_MESSAGES_CTE, decode_messages
 from linkpulse.operators import road_metrics, trips
 from linkpulse.operators.link_stats import merged_speed
@@ -43,9 +43,20 @@ def _complete(spark: SparkSession, result: DataFrame, job: str, handler=None) ->
         .option("checkpointLocation", f"{base}/checkpoint")
     )
     run_available(writer)
+    if not path_exists(spark, table):
+        # No micro-batch ran (an empty topic): the answer is empty.
+        return spark.createDataFrame([], _final_schema(spark, result, handler))
     return spark.read.parquet(table)
 
 
+def _final_schema(spark: SparkSession, result: DataFrame, handler):
+    """Schema of the table a complete-mode query keeps, without running it."""
+    if handler is None:
+        return result.schema
+    probe = spark.createDataFrame([], result.schema)
+    return trips.first_seen_demand(probe).schema
+
+
 def _append(spark: SparkSession, result: DataFrame, job: str) -> DataFrame:
     """Run an append-mode query into a Parquet file sink; return what it wrote."""
     base = work_dir(spark, job)
@@ -57,6 +68,8 @@ def _append(spark: SparkSession, result: DataFrame, job: str) -> DataFrame:
         .option("checkpointLocation", f"{base}/checkpoint")
     )
     run_available(writer)
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], result.schema)
     return spark.read.schema(result.schema).parquet(table)
 
 
@@ -134,8 +147,11 @@ def replay_trajectories_to_topic(
 # Live statistics.
 
 def stream_message_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running total of records received on the topic."""
-    return _complete(spark, live.message_count(_records(spark, data_dir)), "message_count")
+    """Running total of records received on the topic (0 when nothing arrived)."""
+    counted = _complete(spark, live.message_count(_records(spark, data_dir)), "message_count")
+    if counted.isEmpty():
+        return spark.createDataFrame([(0,)], "messages bigint")
+    return counted
 
 
 def stream_link_stats_complete(spark: SparkSession, data_dir: str) -> DataFrame:

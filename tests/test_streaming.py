@@ -127,3 +127,18 @@ def test_archive_keeps_each_record_once(spark, scratch, topic):
     rows = spark.read.parquet(out)
     assert rows.count() == n - 1
     assert rows.select("topic", "partition", "offset").distinct().count() == n - 1
+
+
+def test_live_tables_over_an_empty_topic_are_empty(spark, scratch):
+    from linkpulse.plans import streams
+
+    folder = os.path.join(scratch, "empty")
+    os.makedirs(folder)
+    empty = pa.Table.from_pylist([], schema=pa.schema([
+        ("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
+        ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")), ("timestamp_type", pa.int32())]))
+    pq.write_table(empty, os.path.join(folder, "position_messages.parquet"))
+    for job in (streams.stream_link_stats_complete, streams.stream_od_demand, streams.stream_dedupe_positions):
+        assert job(spark, folder).count() == 0
+    assert streams.stream_od_demand(spark, folder).columns == ["window_start", "window_end", "origin", "destination", "vehicles"]
+    assert [tuple(r) for r in streams.stream_message_count(spark, folder).collect()] == [(0,)]
