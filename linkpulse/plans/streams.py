@@ -11,14 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from linkpulse.config import configure, path_exists, work_dir
+from linkpulse.config import configure, has_data_files, path_exists, work_dir
 from linkpulse.functions.messages import DECODED_MESSAGES_CTE, decode_messages
 from linkpulse.operators import road_metrics, trips
 from linkpulse.operators.link_stats import merged_speed
 from linkpulse.plans.params import REPLAY_START
-from linkpulse.schemas import POSITION_COLUMNS
-from linkpulse.sources.tables import read_link_stats_store, read_raw_store, read_table
+from linkpulse.schemas import LINK_STATS_STORE_SCHEMA, POSITION_COLUMNS, RAW_STORE_SCHEMA
+from linkpulse.sources.tables import read_table
 from linkpulse.sources.topic import TopicSink, TopicSource, landed_table_source, read_topic_stream
 from linkpulse.streaming import archive, ingest, live, replay
 from linkpulse.streaming.runner import replace_table, run_available
@@ -73,6 +74,13 @@ def _append(spark: SparkSession, result: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(result.schema).parquet(table)
 
 
+def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A store written by a stream, or an empty frame when no micro-batch wrote one."""
+    if not has_data_files(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _ingest_target(spark: SparkSession, job: str) -> ingest.IngestTarget:
     base = work_dir(spark, job)
     return ingest.IngestTarget(f"{base}/raw_positions", f"{base}/link_batch_stats", f"{base}/checkpoint")
@@ -85,7 +93,7 @@ def ingest_raw_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     target = _ingest_target(spark, "ingest")
     ingest.ingest_available(spark, _source(data_dir), target)
-    return read_raw_store(spark, target.raw_store).select(*POSITION_COLUMNS)
+    return _stored(spark, target.raw_store, RAW_STORE_SCHEMA).select(*POSITION_COLUMNS)
 
 
 def ingest_link_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +104,7 @@ def ingest_link_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     target = _ingest_target(spark, "ingest")
     ingest.ingest_available(spark, _source(data_dir), target)
-    stats = read_link_stats_store(spark, target.stats_store)
+    stats = _stored(spark, target.stats_store, LINK_STATS_STORE_SCHEMA)
     return stats.groupBy("time", "link").agg(F.sum("vcount").alias("vcount"), merged_speed().alias("vspeed"))
 
 
@@ -105,7 +113,7 @@ def resume_ingest_after_restart(spark: SparkSession, data_dir: str, crash_after_
     configure(spark)
     target = _ingest_target(spark, "ingest_restart")
     ingest.ingest_with_restart(spark, _source(data_dir), target, crash_after_raw=crash_after_raw)
-    return read_raw_store(spark, target.raw_store).select(*POSITION_COLUMNS)
+    return _stored(spark, target.raw_store, RAW_STORE_SCHEMA).select(*POSITION_COLUMNS)
 
 
 def land_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +121,8 @@ def land_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     base = work_dir(spark, "archive")
     archive.archive_available(spark, _source(data_dir), f"{base}/archive", f"{base}/checkpoint")
-    schema = "topic string, partition int, offset bigint, timestamp timestamp, value binary, arrival_date date"
-    return spark.read.schema(schema).parquet(f"{base}/archive").select(*archive.ARCHIVE_COLUMNS)
+    schema = T.StructType.fromDDL("topic string, partition int, offset bigint, timestamp timestamp, value binary, arrival_date date")
+    return _stored(spark, f"{base}/archive", schema).select(*archive.ARCHIVE_COLUMNS)
 
 
 def replay_trajectories_to_topic(

@@ -138,7 +138,14 @@ def test_live_tables_over_an_empty_topic_are_empty(spark, scratch):
         ("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
         ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")), ("timestamp_type", pa.int32())]))
     pq.write_table(empty, os.path.join(folder, "position_messages.parquet"))
-    for job in (streams.stream_link_stats_complete, streams.stream_od_demand, streams.stream_dedupe_positions):
+    for job in (
+        streams.stream_link_stats_complete,
+        streams.stream_od_demand,
+        streams.stream_dedupe_positions,
+        streams.ingest_raw_positions,
+        streams.ingest_link_batch_stats,
+        streams.land_topic_archive,
+    ):
         assert job(spark, folder).count() == 0
     assert streams.stream_od_demand(spark, folder).columns == ["window_start", "window_end", "origin", "destination", "vehicles"]
     assert [tuple(r) for r in streams.stream_message_count(spark, folder).collect()] == [(0,)]
