@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkpulse.config import configure, size_checked_broadcast, work_dir
-from linkpulse.operators import quality, trips
+from linkpulse.operators import quality, road_metrics, trips
 from linkpulse.operators.link_stats import link_stats
 from linkpulse.operators.positions import to_positions, with_event_date
 from linkpulse.plans.params import REPLAY_START
@@ -102,6 +102,12 @@ def link_travel_time_reliability(spark: SparkSession, data_dir: str, start: str
     return trips.link_travel_time_reliability(_trajectories(spark, data_dir), start)
 
 
+def link_occupancy(spark: SparkSession, data_dir: str, start: str = REPLAY_START) -> DataFrame:
+    """Vehicles on each road link at each replayed instant against its jam capacity."""
+    roads = size_checked_broadcast(read_table(spark, data_dir, "road_links"))
+    return road_metrics.link_occupancy(_trajectories(spark, data_dir), roads, start)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, non-null count and row count of every trajectory column."""
     return quality.column_profile(_trajectories(spark, data_dir))
