@@ -1,4 +1,4 @@
-"""Jobs over the road network: shortest travel times and strong connectivity."""
+"""Jobs over the road network: shortest travel times, strong connectivity and remaining-time prediction."""
 
 from __future__ import annotations
 
