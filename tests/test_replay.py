@@ -106,3 +106,16 @@ def test_registered_replay_round_trips_to_the_replayed_rows(spark, data_root):
     expected = f"SELECT name, origin, destination, time, link, position, spacing, speed FROM ({exports.BACKFILL_RAW_POSITIONS_SQL})"
     assert_same(decoded, expected, folder, digits=12)
     assert sent.where(F.col("tick_time") != F.to_timestamp(F.get_json_object("value", "$.time"), "dd/MM/yyyy HH:mm:ss")).count() == 0
+
+
+def test_replay_stops_its_stream(spark, scratch):
+    replay(
+        spark,
+        spark.createDataFrame(ROWS, TRAJECTORY_SCHEMA),
+        "2026-03-31 23:30:00",
+        TopicSink(path=os.path.join(scratch, "topic")),
+        staging=os.path.join(scratch, "staging"),
+        checkpoint=os.path.join(scratch, "checkpoint"),
+        ticks_per_batch=2,
+    )
+    assert spark.streams.active == []

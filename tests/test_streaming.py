@@ -149,3 +149,10 @@ def test_live_tables_over_an_empty_topic_are_empty(spark, scratch):
         assert job(spark, folder).count() == 0
     assert streams.stream_od_demand(spark, folder).columns == ["window_start", "window_end", "origin", "destination", "vehicles"]
     assert [tuple(r) for r in streams.stream_message_count(spark, folder).collect()] == [(0,)]
+
+
+def test_jobs_leave_no_stream_running(spark, scratch, topic):
+    source, _ = topic
+    ingest.ingest_with_restart(spark, source, target(scratch, "drill-check"), crash_after_raw=0)
+    archive.archive_available(spark, source, os.path.join(scratch, "a"), os.path.join(scratch, "a-ckpt"))
+    assert spark.streams.active == []
