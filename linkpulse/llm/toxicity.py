@@ -17,11 +17,24 @@ from linkpulse.llm.common import map_columns
 
 WORD = re.compile(r"[^\W\d_]+")
 GRADES = 3  # grades above 0
+# Beginnings of words are features too, since insults are inflected and compounded.
+PREFIXES = (5, 6, 7)
+
+
+def word_features(text: str | None) -> set[str]:
+    """Distinct lower-case words of a whole text, their beginnings marked with a star, and its length class.
+
+    The length class (a power of two of words) lets the model expect more chance
+    hits in longer texts.
+    """
+    found = WORD.findall((text or "").lower())
+    words = set(found)
+    return words.union({f"#{len(found).bit_length()}"}, *({w[:n] + "*" for w in words if len(w) >= n} for n in PREFIXES))
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Word weights and the ordered thresholds between grades 0, 1, ..."""
+    """Weights of words and word beginnings, and the ordered thresholds between grades 0, 1, ..."""
 
     weights: dict[str, float]
     thresholds: list[float]
@@ -30,7 +43,7 @@ class SeverityModel:
         """Probability of reaching grade 1, 2, ..."""
         from math import exp
 
-        total = sum(self.weights.get(w, 0.0) for w in set(WORD.findall((text or "").lower())))
+        total = sum(self.weights.get(w, 0.0) for w in word_features(text))
         return [1 / (1 + exp(min(700.0, t - total))) for t in self.thresholds]
 
 
@@ -44,13 +57,13 @@ def severity_grades(x_words: list[set[str]], toxic: list[int], telling: set[str]
 
 def fit_severity(
     documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    sample_rows: int = 20_000, least_documents: int = 4, steps: int = 300,
+    sample_rows: int = 20_000, least_documents: int = 4, steps: int = 1500,
 ) -> SeverityModel:
     """Learn from labelled texts (1 toxic, 0 clean).
 
     At most ``sample_rows`` labelled rows are used, those with the smallest hash
     of their id. The labels only tell toxic from clean; toxic texts are graded
-    by how many distinct words they hold that toxic texts use at least three
+    by how many distinct features they hold that toxic texts use at least three
     times as often as clean ones. Null labels are left out; of several labels
     the largest counts. Raises ``ValueError`` unless both labels occur.
     """
@@ -62,7 +75,7 @@ def fit_severity(
 
     def words(batches):
         for _, bodies, marks in batches:
-            yield [[list(set(WORD.findall((t or "").lower()))) for t in bodies], marks]
+            yield [[list(word_features(t)) for t in bodies], marks]
 
     rows = map_columns(texts, words, "words array<string>, label int")
     # Word counts by label are summed by Spark, so only telling words reach the driver.
@@ -77,10 +90,10 @@ def fit_severity(
     base = F.lit(sizes[1] / (sizes[0] + sizes[1]))
     n = F.col("toxic") + F.col("clean")
     surprise = (F.col("toxic") - n * base) / F.sqrt(n * base * (1 - base))
-    kept = counts.where(n >= least_documents).where((F.abs(surprise) >= 4.0)).select("word", ratio.alias("ratio"))
+    kept = counts.where(n >= least_documents).where((F.abs(surprise) >= 4.0) | F.startswith("word", F.lit("#"))).select("word", ratio.alias("ratio"))
     ratios = {r["word"]: r["ratio"] for r in kept.orderBy("word").collect()}
     vocabulary = {w: i for i, w in enumerate(ratios)}
-    telling = {w for w, r in ratios.items() if r >= 3}
+    telling = {w for w, r in ratios.items() if r >= 3 and w[0] != "#"}
     chosen = F.lit(list(vocabulary) or [""])
     data = rows.select(F.array_intersect("words", chosen).alias("words"), "label").collect()
     found = [set(r["words"]) for r in data]
@@ -90,12 +103,14 @@ def fit_severity(
         x[i, [vocabulary[w] for w in present if w in vocabulary]] = 1
     levels = np.arange(1, GRADES + 1)
     reached = (grade[:, None] >= levels).astype(float)
+    # Toxic texts are few; weighting them keeps the model from calling doubtful ones clean.
+    weight = np.where(grade > 0, (sizes[0] / sizes[1]) ** 0.5, 1.0)[:, None]
     w, first, gaps = np.zeros(len(vocabulary)), 1.0, np.zeros(GRADES - 1)
     speed = np.zeros(len(vocabulary) + GRADES)
     for _ in range(steps):
         # Gaps are kept as logarithms, so the thresholds stay ordered.
         cuts = first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))])
-        error = reached - 1 / (1 + np.exp(np.clip(cuts - (x @ w)[:, None], -30, 30)))
+        error = weight * (reached - 1 / (1 + np.exp(np.clip(cuts - (x @ w)[:, None], -30, 30))))
         slope = error.mean(axis=0)
         later = np.cumsum(slope[::-1])[::-1]
         step = np.concatenate([error.sum(axis=1) @ x / len(x) - 1e-4 * w, [-later[0]], -later[1:] * np.exp(gaps)])
