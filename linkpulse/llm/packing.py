@@ -9,15 +9,17 @@ the largest dot product with what the sequence has left. No data is shuffled.
 from __future__ import annotations
 
 import os
+from collections import ChainMap
 from dataclasses import dataclass
+from string import punctuation
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.llm.common import map_columns
 
-# Distinct words whose ids a task remembers.
-CACHED_WORDS = 400_000
+# Distinct words and parts whose ids a worker process remembers.
+CACHED_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -33,33 +35,63 @@ class Limits:
 class WordTokenizer:
     """Token ids of texts, looked up by space-separated word.
 
-    The tokenizer never joins characters across a space, so ids of a text are
-    the ids of its words in order.
+    The tokenizer never joins characters across a space, nor letters with the
+    punctuation after them, so ids of a text are the ids of these parts in order.
     """
 
     def __init__(self, definition: str):
+        import numpy as np
+
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
+        tokens = self.tokenizer.get_vocab()
+        # Marks the ids that end a run of letters.
+        self.ends = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends[[i for t, i in tokens.items() if t.endswith("</w>")]] = True
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; null has none."""
+    def parts(self, texts: list[str]) -> dict[str, bytes]:
+        """Ids of distinct parts; runs of letters are encoded many at a time."""
         import numpy as np
 
+        found = {}
+        letters = [t for t in texts if t.isalpha()]
+        groups = [letters[i : i + 64] for i in range(0, len(letters), 64)]
+        encoded = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
+        for group, e in zip(groups, encoded, strict=True):
+            ids = np.array(e.ids, "<u4")
+            stops = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+            if len(stops) == len(group):
+                raw = ids.tobytes()
+                found.update(zip(group, (raw[a:b] for a, b in zip([0, *stops], stops)), strict=True))
+        rest = [t for t in texts if t not in found]
+        for text, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            found[text] = np.array(e.ids, "<u4").tobytes()
+        return found
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; null has none."""
+        known = self.known
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words} - self.known.keys())
-        ids = [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        found = dict(zip(new, ids, strict=True))
-        if len(self.known) < CACHED_WORDS:
-            self.known.update(found)
-            found = {}
-        if not found:
-            return [b"".join(map(self.known.__getitem__, words)) for words in split]
-        both = self.known | found if len(found) > len(self.known) else None
-        look = both.__getitem__ if both else lambda w: self.known[w] if w in self.known else found[w]
-        return [b"".join(map(look, words)) for words in split]
+        ids = [list(map(known.get, words)) for words in split]
+        gaps = [[i for i, x in enumerate(row) if x is None] for row in ids]
+        new = list({words[i] for words, at in zip(split, gaps, strict=True) for i in at})
+        stems = [w.rstrip(punctuation) for w in new]
+        stems = [(s.lower() if s.isascii() else s) if s.isalpha() else w for s, w in zip(stems, new, strict=True)]
+        tails = [w[len(s) :] for s, w in zip(stems, new, strict=True)]
+        found = self.parts(list({*stems, *tails} - known.keys()))
+        both = ChainMap(found, known) if len(known) >= CACHED_WORDS else known
+        if both is known:
+            known.update(found)
+        found = {w: both[s] + both[t] for w, s, t in zip(new, stems, tails, strict=True)}
+        if both is known:
+            known.update(found)
+        for words, row, at in zip(split, ids, gaps, strict=True):
+            for i in at:
+                row[i] = found[words[i]]
+        return [b"".join(row) for row in ids]
 
 
 class Packer:
@@ -154,14 +186,17 @@ def pack_sequences(
     closes a sequence early.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        definition = examples.sparkSession.sparkContext.broadcast(f.read())
+        shared = examples.sparkSession.sparkContext.broadcast({"definition": f.read()})
     columns = [id_col, text_col] + ([prompt_col] if prompt_col else [])
 
     def pack(batches):
         import numpy as np
         from pyspark import TaskContext
 
-        tokenizer = WordTokenizer(definition.value)
+        # A worker process keeps the broadcast value, and so the words met, from task to task.
+        if "tokenizer" not in shared.value:
+            shared.value["tokenizer"] = WordTokenizer(shared.value["definition"])
+        tokenizer = shared.value["tokenizer"]
         packer = Packer(limits, TaskContext.get().partitionId() << 40)
         end = np.array([end_id], "<u4").tobytes()
 
