@@ -8,39 +8,53 @@ from pyspark.sql import functions as F
 from linkpulse.llm.common import store
 
 
-def star_links(links: DataFrame, larger_only: bool) -> DataFrame:
-    """Relink neighbours of every node to the smallest one.
+def link_to_least(near: DataFrame) -> DataFrame:
+    """``near`` (node, neighbour, moves) with every moving node linked to the smallest one around the node."""
+    least = near.groupBy("node").agg(F.min(F.least("node", "neighbour")).alias("least"))
+    return near.join(least, "node").select(F.col("moves").alias("a"), F.col("least").alias("b")).where("a != b").distinct()
 
-    With ``larger_only`` each node relinks its larger neighbours, else itself
-    and its smaller ones. ``links`` has a > b.
+
+def star_round(links: DataFrame) -> DataFrame:
+    """Relink the larger neighbours of every node to its smallest one, then the node and its smaller ones.
+
+    ``links`` has rows (a, b) with a > b. Repeated, this turns every component
+    into a star around its smallest id. Both halves are stored, so each plan
+    stays small.
     """
-    if larger_only:
-        near = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    else:
-        near = links
-    least = near.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    if larger_only:
-        relinked = near.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    else:
-        relinked = near.join(least, "a").select(F.inline(F.array(
-            F.struct(F.col("a"), F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")),
-        )))
-    return relinked.where("a != b").distinct()
+    up = links.select(F.col("b").alias("node"), F.col("a").alias("neighbour"), F.col("a").alias("moves"))
+    down = links.select(F.col("a").alias("node"), F.col("b").alias("neighbour"), F.lit(None).cast(links.schema["a"].dataType).alias("moves"))
+    links = store(link_to_least(up.unionByName(down)), "components")
+    both = F.explode(F.array("a", "b")).alias("moves")
+    return store(link_to_least(links.select(F.col("a").alias("node"), F.col("b").alias("neighbour"), both)), "components")
+
+
+def ordered_links(links: DataFrame) -> DataFrame:
+    """Links (a, b) with a > b, each once and without loops."""
+    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every node of a link (a, b); the component is its smallest id.
 
-    Each round is stored, and the number of rounds grows with the logarithm of
-    the longest path. Loops and repeated links do no harm.
+    The number of rounds grows with the logarithm of the longest path. Loops
+    and repeated links do no harm.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    state = None
+    edges, state = ordered_links(links), None
     while True:
-        edges = store(star_links(star_links(edges, True), False), "components")
+        edges = star_round(edges)
         mark = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if mark == state:
-            break
+            return star_members(edges)
         state = mark
-    roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
+
+
+def star_members(stars: DataFrame) -> DataFrame:
+    """(id, component) of the nodes of stars (a, b) around b."""
+    roots = stars.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+    return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
+
+
+def rough_groups(links: DataFrame) -> DataFrame:
+    """(id, component) after one round: nodes of a group are connected, but a component may still be split."""
+    edges = star_round(ordered_links(links))
+    return star_members(edges).groupBy("id").agg(F.min("component").alias("component"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpulse.llm.common import map_columns, store
-from linkpulse.llm.components import connected_components
+from linkpulse.llm.components import connected_components, rough_groups
 from linkpulse.llm.seen_twice import contains, seen_twice
 
 # Members of a group that one comparison task holds.
@@ -147,18 +147,17 @@ def links_between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame,
     of the smaller group are compared with the larger one's in blocks; one link
     per document and block is returned, which is enough to join the groups.
     """
-    grouped = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    inside = grouped.select("id", "component").distinct()
+    inside = members.select("id").distinct().join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
     sizes = inside.groupBy("component").agg(F.count("*").alias("size"))
-    grouped = grouped.join(sizes, "component")
+    inside = store(inside.join(sizes, "component"), "groups")
+    grouped = members.join(inside, "id")
     # Bounds over a group's members under a key: no member can be similar unless both hold.
     ahead = grouped.groupBy("key", F.col("component").alias("other")).agg(
         F.max((100 + percent) * F.col("s") - percent * F.col("n")).alias("most"), F.min("n").alias("least"), F.first("size").alias("other_size")
     )
     smaller = (F.col("size") < F.col("other_size")) | ((F.col("size") == F.col("other_size")) & (F.col("component") < F.col("other")))
-    visits = grouped.join(ahead, "key").where(
-        smaller & (F.col("most") >= percent * F.col("n")) & similar(F.col("s"), F.col("n"), F.col("least"), percent)
-    ).select("id", "other", "other_size").distinct()
+    hopeful = smaller & (F.col("most") >= percent * F.col("n")) & similar(F.col("s"), F.col("n"), F.col("least"), percent)
+    visits = store(grouped.join(ahead, "key").where(hopeful).select("id", "other", "other_size").distinct(), "visits")
     blocks = F.ceil(F.col("other_size") / GROUP_BLOCK)
     visitors = visits.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))).join(sets, "id").select(
         F.col("other").alias("group"), "block", "id", "shingles", F.lit(True).alias("visits")
@@ -222,9 +221,9 @@ def group_near_copies(
     pairs = members.join(typical, "key").where(similar(F.least("s", "p.t"), F.col("n"), F.col("p.m"), percent)).select(
         F.col("id").alias("a"), (-F.col("p.order")).alias("b")
     ).where("a != b").distinct()
-    groups = connected_components(confirmed(pairs, sets, percent))
+    groups = store(rough_groups(confirmed(pairs, sets, percent)), "groups")
     rest = links_between_groups(members, sets, groups, percent)
-    links = groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(rest)
+    links = store(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(rest), "links")
     joined = connected_components(links)
     classes = firsts.join(joined, F.col("first") == F.col("id"), "left").select("same", F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", signed["id"])
