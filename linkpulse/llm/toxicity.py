@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkpulse.llm.common import map_columns
+from linkpulse.llm.common import map_columns, store
 
 WORD = re.compile(r"[^\W\d_]+")
 GRADES = 3  # grades above 0
@@ -57,7 +57,7 @@ def severity_grades(x_words: list[set[str]], toxic: list[int], telling: set[str]
 
 def fit_severity(
     documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    sample_rows: int = 20_000, least_documents: int = 4, steps: int = 1500,
+    sample_rows: int = 10_000, least_documents: int = 4, steps: int = 1500,
 ) -> SeverityModel:
     """Learn from labelled texts (1 toxic, 0 clean).
 
@@ -77,7 +77,7 @@ def fit_severity(
         for _, bodies, marks in batches:
             yield [[list(word_features(t)) for t in bodies], marks]
 
-    rows = map_columns(texts, words, "words array<string>, label int")
+    rows = store(map_columns(texts, words, "words array<string>, label int"), "labelled-words")
     # Word counts by label are summed by Spark, so only telling words reach the driver.
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if not (sizes.get(0) and sizes.get(1)):
@@ -105,16 +105,16 @@ def fit_severity(
     reached = (grade[:, None] >= levels).astype(float)
     # Toxic texts are few; weighting them keeps the model from calling doubtful ones clean.
     weight = np.where(grade > 0, (sizes[0] / sizes[1]) ** 0.5, 1.0)[:, None]
-    w, first, gaps = np.zeros(len(vocabulary)), 1.0, np.zeros(GRADES - 1)
-    speed = np.zeros(len(vocabulary) + GRADES)
+    w, first, gaps = np.zeros(len(vocabulary), np.float32), 1.0, np.zeros(GRADES - 1)
+    speed = np.zeros(len(vocabulary) + GRADES, np.float32)
     for _ in range(steps):
         # Gaps are kept as logarithms, so the thresholds stay ordered.
         cuts = first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))])
         error = weight * (reached - 1 / (1 + np.exp(np.clip(cuts - (x @ w)[:, None], -30, 30))))
         slope = error.mean(axis=0)
         later = np.cumsum(slope[::-1])[::-1]
-        step = np.concatenate([error.sum(axis=1) @ x / len(x) - 1e-4 * w, [-later[0]], -later[1:] * np.exp(gaps)])
-        speed = 0.9 * speed + step
+        step = np.concatenate([error.sum(axis=1).astype(np.float32) @ x / len(x) - 1e-4 * w, [-later[0]], -later[1:] * np.exp(gaps)])
+        speed = 0.9 * speed + step.astype(np.float32)
         w, first, gaps = w + speed[: len(w)], first + speed[len(w)], gaps + 0.1 * speed[len(w) + 1 :]
     return SeverityModel({k: float(w[i]) for k, i in vocabulary.items()}, cuts.tolist())
 
