@@ -80,6 +80,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(hconf).exists(jpath)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file, on any file system."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds at least one non-hidden file at any depth."""
     jvm = spark.sparkContext._jvm

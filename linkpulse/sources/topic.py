@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkpulse.config import is_file
 from linkpulse.schemas import TOPIC_RECORD_SCHEMA
 
 
@@ -33,21 +34,28 @@ class TopicSource:
 
 
 def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
-    """A streaming DataFrame of topic records."""
+    """A streaming DataFrame of topic records.
+
+    The file source reads folders only, so a topic landed as one file is read
+    from its folder by name.
+    """
     if source.kafka_options:
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
         return reader.options(**source.kafka_options).load()
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
-    if source.file_glob:
-        reader = reader.option("pathGlobFilter", source.file_glob)
+    path, file_glob = source.path.rstrip("/"), source.file_glob
+    if not file_glob and is_file(spark, path):
+        path, file_glob = path.rsplit("/", 1)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(source.max_files_per_trigger))
-    return reader.parquet(source.path)
+    return reader.parquet(path)
 
 
 def landed_table_source(data_dir: str, table: str = "position_messages") -> TopicSource:
-    """The landed records of a topic kept as ``<data_dir>/<table>.parquet``."""
-    return TopicSource(path=data_dir.rstrip("/"), file_glob=f"{table}.parquet")
+    """The landed records of a topic kept as ``<data_dir>/<table>.parquet``, a file or a folder."""
+    return TopicSource(path=f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
 # Kafka's timestamp type for a time set by the broker when it appends a record.

@@ -2,8 +2,9 @@
 
 The file sink and the checkpoint together write each micro-batch exactly
 once, so a restart neither loses nor repeats records. Records landed twice
-upstream (same topic, partition and offset) are dropped by a deduplication
-whose state is bounded by a watermark on the arrival time.
+upstream (same topic, partition and offset) are dropped, however late they
+arrive: a watermark would also drop records of a partition that lags behind,
+so the deduplication keeps every record's key in the state store.
 """
 
 from __future__ import annotations
@@ -17,14 +18,10 @@ from linkpulse.streaming.runner import run_available
 
 ARCHIVE_COLUMNS = ["topic", "partition", "offset", "timestamp", "value", "arrival_date"]
 
-# A copy of a record carries the record's own arrival time, so copies are
-# recognised as long as they land within this horizon of each other.
-COPY_HORIZON = "1 hour"
 
-
-def archive_records(records: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
+def archive_records(records: DataFrame) -> DataFrame:
     """One row per distinct record, with its arrival date."""
-    unique = records.withWatermark("timestamp", horizon).dropDuplicates(["topic", "partition", "offset", "timestamp"])
+    unique = records.dropDuplicates(["topic", "partition", "offset", "timestamp"])
     return unique.withColumn("arrival_date", F.to_date("timestamp")).select(*ARCHIVE_COLUMNS)
 
 
