@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Runtime SQL settings every job relies on.
 SESSION_SETTINGS = {
@@ -33,9 +33,6 @@ STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Largest dimension we broadcast without a shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the library relies on and return the session."""
@@ -103,14 +100,14 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def size_checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension for broadcast only after checking its row count.
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none when it does not exist."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
 
-    Above the limit the plain DataFrame is returned and the planner falls back
-    to a shuffle join, so a dimension that outgrows memory cannot break a job.
-    """
-    from pyspark.sql import functions as F
 
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)

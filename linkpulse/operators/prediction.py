@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkpulse.config import size_checked_broadcast
 from linkpulse.operators.network import observed_link_costs, shortest_paths
 from linkpulse.operators.positions import is_trip_end
 from linkpulse.schemas import TICK_SECONDS
@@ -36,7 +35,7 @@ def remaining_travel_time(
     example earlier runs) when given, else from ``trajectories`` itself.
     """
     links = road_links.select("link", "to_node", "length")
-    on_network = trajectories.join(size_checked_broadcast(links), "link", "inner")
+    on_network = trajectories.join(links, "link", "inner")
     w = Window.partitionBy("name").orderBy("t", "idx")
     # Copies of an exported row share idx and sit next to each other.
     rows = on_network.withColumn("_prev_idx", F.lag("idx").over(w)).where(
@@ -52,7 +51,7 @@ def remaining_travel_time(
     paths = shortest_paths(arcs).select(
         F.col("src").alias("to_node"), F.col("dst").alias("dest"), F.col("cost").alias("network_time")
     )
-    rows = rows.join(size_checked_broadcast(paths), ["to_node", "dest"], "left")
+    rows = rows.join(paths, ["to_node", "dest"], "left")
     network_time = F.when(F.col("to_node") == F.col("dest"), F.lit(0.0)).otherwise(F.col("network_time"))
 
     arrivals = trajectories.where(is_trip_end(F.col("link"))).groupBy("name", "orig", "dest").agg(

@@ -16,19 +16,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkpulse.config import checkpoint_root, size_checked_broadcast
+from linkpulse.config import checkpoint_root
 from linkpulse.operators.distance import vehicle_distance
 
 _DAY_SECONDS = 86_400
 
 
 def _instants(df: DataFrame, gap: int) -> DataFrame:
-    secs = F.unix_seconds(F.col("time"))
+    micros = F.unix_micros(F.col("time"))
     return (
         df.where(F.col("time").isNotNull())
         .select("time")
         .distinct()
-        .select("time", secs.alias("s"), F.floor(secs / gap).alias("b"))
+        .select("time", micros.alias("us"), F.expr(f"floor(unix_seconds(time) / {gap})").alias("b"))
     )
 
 
@@ -36,12 +36,12 @@ def _isolated(instants: DataFrame, gap: int, before: bool) -> DataFrame:
     """Instants with no other instant within ``gap`` seconds before (or after) them."""
     shift = -1 if before else 1
     neighbours = instants.select(
-        F.col("s").alias("ns"), F.explode(F.array(F.col("b"), F.col("b") - shift)).alias("nb")
+        F.col("us").alias("near_us"), F.explode(F.array(F.col("b"), F.col("b") - shift)).alias("nb")
     )
     if before:
-        near = (F.col("ns") < F.col("s")) & (F.col("ns") >= F.col("s") - gap)
+        near = (F.col("near_us") < F.col("us")) & (F.col("near_us") >= F.col("us") - gap * 1_000_000)
     else:
-        near = (F.col("ns") > F.col("s")) & (F.col("ns") <= F.col("s") + gap)
+        near = (F.col("near_us") > F.col("us")) & (F.col("near_us") <= F.col("us") + gap * 1_000_000)
     return instants.join(neighbours, (F.col("b") == F.col("nb")) & near, "left_anti").select("time")
 
 
@@ -76,7 +76,7 @@ def assign_runs(df: DataFrame, runs: DataFrame) -> DataFrame:
         F.explode(F.sequence(_day(F.col("run_start")), _day(F.col("run_end")))).alias("_day"),
     )
     rows = df.where(F.col("time").isNotNull()).withColumn("_day", _day(F.col("time")))
-    joined = rows.join(size_checked_broadcast(spans), "_day")
+    joined = rows.join(spans, "_day")
     return joined.where(F.col("time").between(F.col("run_start"), F.col("run_end"))).drop("_day", "run_end")
 
 

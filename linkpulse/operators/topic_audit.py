@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpulse.config import checkpoint_root
-from linkpulse.functions.messages import decode_messages, payload_text
+from linkpulse.functions.messages import decode_messages, is_one_value, payload_text
 from linkpulse.functions.timefmt import parse_wire_time
 from linkpulse.schemas import POSITION_COLUMNS, TEXT_FIELDS
 
@@ -23,7 +23,8 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def _variant(records: DataFrame) -> Column:
-    return F.try_parse_json(payload_text(F.col("value")))
+    text = payload_text(F.col("value"))
+    return F.when(is_one_value(text), F.try_parse_json(text))
 
 
 def _is_object(v: Column) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkpulse.config import configure, size_checked_broadcast, work_dir
+from linkpulse.config import configure, work_dir
 from linkpulse.operators import quality, road_metrics, trips
 from linkpulse.operators.link_stats import link_stats
 from linkpulse.operators.positions import to_positions, with_event_date
@@ -73,7 +73,7 @@ def turning_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle, moves between network links and those whose links do not meet at a node."""
-    road_links = size_checked_broadcast(read_table(spark, data_dir, "road_links"))
+    road_links = read_table(spark, data_dir, "road_links")
     return trips.route_continuity(_trajectories(spark, data_dir), road_links)
 
 
@@ -104,7 +104,7 @@ def link_travel_time_reliability(spark: SparkSession, data_dir: str, start: str
 
 def link_occupancy(spark: SparkSession, data_dir: str, start: str = REPLAY_START) -> DataFrame:
     """Vehicles on each road link at each replayed instant against its jam capacity."""
-    roads = size_checked_broadcast(read_table(spark, data_dir, "road_links"))
+    roads = read_table(spark, data_dir, "road_links")
     return road_metrics.link_occupancy(_trajectories(spark, data_dir), roads, start)
 
 

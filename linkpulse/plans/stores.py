@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.config import checkpoint_root, configure, size_checked_broadcast, work_dir
+from linkpulse.config import checkpoint_root, configure, work_dir
 from linkpulse.functions.messages import DECODED_MESSAGES_CTE, decode_messages, encode_messages
 from linkpulse.operators import approx, distance, quality, road_metrics, runs, topic_audit
 from linkpulse.operators.link_stats import merge_link_stats, partial_link_stats, with_link_attributes
@@ -27,7 +27,7 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def _roads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return size_checked_broadcast(_read(spark, data_dir, "road_links"))
+    return _read(spark, data_dir, "road_links")
 
 
 def _merged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ in a fresh folder under the shared checkpoint root.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +24,7 @@ from linkpulse.schemas import LINK_STATS_STORE_SCHEMA, POSITION_COLUMNS, RAW_STO
 from linkpulse.sources.tables import read_table
 from linkpulse.sources.topic import TopicSink, TopicSource, landed_table_source, read_topic_stream
 from linkpulse.streaming import archive, ingest, live, replay
-from linkpulse.streaming.runner import replace_table, run_available
+from linkpulse.streaming.runner import current_version, replace_table, run_available
 
 
 def _source(data_dir: str) -> TopicSource:
@@ -34,28 +36,26 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic_stream(spark, _source(data_dir))
 
 
-def _complete(spark: SparkSession, result: DataFrame, job: str, handler=None) -> DataFrame:
-    """Run a complete-mode query to the end of the topic; return the final table."""
+def _complete(
+    spark: SparkSession, result: DataFrame, job: str, finish: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Run a complete-mode query to the end of the topic; return the final table.
+
+    ``finish`` derives the table from the query's state after every micro-batch.
+    """
     base = work_dir(spark, job)
-    table = f"{base}/result"
     writer = (
         result.writeStream.outputMode("complete")
-        .foreachBatch(handler(table) if handler else replace_table(table))
+        .foreachBatch(replace_table(f"{base}/result", finish))
         .option("checkpointLocation", f"{base}/checkpoint")
     )
     run_available(writer)
-    if not path_exists(spark, table):
+    version = current_version(spark, f"{base}/result")
+    if version is None:
         # No micro-batch ran (an empty topic): the answer is empty.
-        return spark.createDataFrame([], _final_schema(spark, result, handler))
-    return spark.read.parquet(table)
-
-
-def _final_schema(spark: SparkSession, result: DataFrame, handler):
-    """Schema of the table a complete-mode query keeps, without running it."""
-    if handler is None:
-        return result.schema
-    probe = spark.createDataFrame([], result.schema)
-    return trips.first_seen_demand(probe).schema
+        empty = spark.createDataFrame([], result.schema)
+        return finish(empty) if finish else empty
+    return spark.read.parquet(version)
 
 
 def _append(spark: SparkSession, result: DataFrame, job: str) -> DataFrame:
@@ -194,7 +194,7 @@ def vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations and distinct vehicles per link over one-minute windows sliding by 5 seconds."""
     decoded = decode_messages(_records(spark, data_dir))
-    return _complete(spark, live.sliding_link_counts(decoded), "sliding_link_counts")
+    return _complete(spark, live.pane_counts(decoded), "sliding_link_counts", finish=live.sliding_link_counts)
 
 
 def stream_distinct_vehicles_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,17 +203,10 @@ def stream_distinct_vehicles_per_minute(spark: SparkSession, data_dir: str) -> D
     return _complete(spark, live.distinct_vehicles_per_minute(decoded), "distinct_vehicles_per_minute")
 
 
-def _demand_table(path: str):
-    def handle(first_seen: DataFrame, batch_id: int) -> None:
-        trips.first_seen_demand(first_seen).write.mode("overwrite").parquet(path)
-
-    return handle
-
-
 def stream_od_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live demand: the first-seen table is kept by the stream, demand re-derived per batch."""
     decoded = decode_messages(_records(spark, data_dir))
-    return _complete(spark, live.first_seen(decoded), "od_demand", handler=_demand_table)
+    return _complete(spark, live.first_seen(decoded), "od_demand", finish=trips.first_seen_demand)
 
 
 def stuck_vehicle_alerts(spark: SparkSession, data_dir: str, min_seconds: int = 60) -> DataFrame:

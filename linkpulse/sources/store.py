@@ -20,27 +20,16 @@ STORE_PARTITIONS = ("event_date", "batch_id")
 ROWS_PER_FILE = 4_000_000
 
 
-def with_file_buckets(df: DataFrame, partition_by: tuple[str, ...], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Add ``_bucket``: rows of each partition folder spread over enough files.
+def clustered(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Rows of each partition folder brought together, in one shuffle.
 
-    A folder with ``n`` rows gets ``ceil(n / rows_per_file)`` buckets, so a
-    folder holding a large share of the data is written by as many tasks as
-    its size needs, and a small one by a single task. The per-folder counts
-    are one row per folder; they are broadcast after a size check.
+    Folders of a date may be of any size: they are rebalanced, so that a large
+    one is written by several tasks. Folders of a micro-batch are small but
+    many: a fixed number of tasks keeps their creation parallel.
     """
-    from linkpulse.config import size_checked_broadcast
-
-    counts = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_rows"))
-    buckets = counts.select(
-        *[F.col(c).alias(f"_key_{c}") for c in partition_by],
-        F.ceil(F.col("_rows") / rows_per_file).cast("int").alias("_buckets"),
-    )
-    cond = F.lit(True)
-    for c in partition_by:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_key_{c}"))
-    joined = df.join(size_checked_broadcast(buckets), cond, "left").select(*df.columns, "_buckets")
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_buckets"))
-    return joined.withColumn("_bucket", spread).drop("_buckets")
+    if "batch_id" in partition_by:
+        return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *partition_by)
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
 
 
 def overwrite_partitions(
@@ -52,40 +41,24 @@ def overwrite_partitions(
     micro-batch (one batch id, one or two dates) read from many topic
     partitions: no shuffle, and the write is as parallel as the read. Bulk
     rewrites that touch many folders (thousands of batches, whole days) set
-    it: rows are clustered by folder and spread over files of about that
-    many rows, instead of one file per task in every folder.
+    it: rows are clustered by folder and no file gets more than that many.
     """
+    writer = (clustered(df, partition_by) if rows_per_file else df).write
     if rows_per_file:
-        # An explicit count keeps adaptive execution from coalescing the
-        # write of many small folders into a single serial writer.
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = with_file_buckets(df, partition_by, rows_per_file).repartition(n, *partition_by, "_bucket").drop("_bucket")
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+        writer = writer.option("maxRecordsPerFile", str(rows_per_file))
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def compact(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Rewrite a store into a few files per event date.
+    """Rewrite a store into a few files per event date, each of at most ``rows_per_file`` rows.
 
-    Each date gets ``ceil(rows / rows_per_file)`` files, so a date holding a
-    large share of the rows is written by several tasks rather than one.
+    A date holding a large share of the rows is written by several tasks.
     Spark's commit protocol publishes the new files only when every task has
     finished, so readers never see a half-written copy; the source is never
     modified.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        with_file_buckets(df, ("event_date",), rows_per_file)
-        .repartition(n, "event_date", "_bucket")
-        .drop("_bucket")
-        .write.mode("errorifexists")
-        .partitionBy("event_date")
-        .parquet(path)
-    )
+    writer = clustered(df, ("event_date",)).write.mode("errorifexists").option("maxRecordsPerFile", str(rows_per_file))
+    writer.partitionBy("event_date").parquet(path)
 
 
 def compact_table(spark, table: str, new_location: str, rows_per_file: int = ROWS_PER_FILE) -> None:

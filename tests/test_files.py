@@ -44,3 +44,28 @@ def test_compacted_table_switches_to_the_complete_copy(spark, scratch):
     assert len(glob.glob(os.path.join(new, "event_date=*", "*.parquet"))) == 2
     assert len(glob.glob(os.path.join(old, "event_date=*", "*.parquet"))) == 20
     spark.sql("DROP TABLE raw_compaction_test")
+
+
+def test_csv_export_returns_every_text_unchanged(spark, scratch):
+    from linkpulse.sources.files import export_csv, read_csv
+
+    # Made-up texts that a CSV file could change.
+    texts = [" 7", "7 ", "", None, "a\nb", "a\r\nb", "x\r", '"', 'a"b', ",", "\\", '\\"', "\t", "#x", "null"]
+    schema = "a string, n int, b string"
+    rows = [(t, None if i % 2 else i, t) for i, t in enumerate(texts)]
+    export_csv(spark.createDataFrame(rows, schema), f"{scratch}/csv")
+    from pyspark.sql.types import StructType
+
+    back = read_csv(spark, f"{scratch}/csv", StructType.fromDDL(schema)).collect()
+    assert sorted(map(repr, map(tuple, back))) == sorted(map(repr, rows))
+
+
+def test_store_files_hold_at_most_the_given_rows(spark, scratch):
+    import glob
+
+    from linkpulse.sources.store import overwrite_partitions
+
+    rows = spark.range(1000).selectExpr("1 AS name", "date_add(DATE'2026-04-01', CAST(id % 10 = 0 AS INT)) AS event_date")
+    overwrite_partitions(rows, f"{scratch}/store", ("event_date",), rows_per_file=100)
+    counts = [spark.read.parquet(f).count() for f in glob.glob(f"{scratch}/store/event_date=*/*.parquet")]
+    assert sum(counts) == 1000 and max(counts) <= 100

@@ -65,3 +65,28 @@ def test_decode_inverts_encode(spark, rows):
     df = spark.createDataFrame(rows, POSITION_SCHEMA)
     back = decode_messages(encode_messages(df).selectExpr("CAST(value AS BINARY) AS value"))
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_nested_value_in_text_field_is_null_but_text_like_it_stays(spark):
+    # Made-up payloads: an object, an array, and strings that look like them.
+    row = decode_one(spark, '{"name":{"a":1},"link":[1],"origin":"{x}","destination":"[1]"}')
+    assert (row["name"], row["link"], row["origin"], row["destination"]) == (None, None, "{x}", "[1]")
+
+
+def test_text_after_the_object_makes_a_payload_unparsable(spark):
+    # Made-up payloads with trailing text; the last two are whole objects.
+    for junk in (" junk", " }", "] }", '{"name":"8"}', ",1"):
+        assert all(v is None for v in decode_one(spark, '{"name":"7"}' + junk).values()), junk
+    assert decode_one(spark, '{"name":"7"} \n')["name"] == "7"
+    assert decode_one(spark, '{"name":"}","extra":{"a":1}}')["name"] == "}"
+
+
+def test_quarantine_lists_nested_and_trailing_text(spark):
+    from linkpulse.operators.topic_audit import undecodable
+
+    payloads = ['{"name":{"a":1}}', '{"name":"7"} junk', '{"name":"7"}']  # made up
+    records = spark.createDataFrame(
+        [("t", 0, i, p.encode(), None) for i, p in enumerate(payloads)],
+        "topic string, partition int, offset bigint, value binary, timestamp timestamp",
+    )
+    assert sorted((r["offset"], r["reason"]) for r in undecodable(records).collect()) == [(0, "no_fields"), (1, "unparsable")]

@@ -6,7 +6,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linkpulse.config import size_checked_broadcast
 from linkpulse.operators.distance import vehicle_distance
 from linkpulse.operators.link_stats import link_stats, merge_link_stats, partial_link_stats
 
@@ -52,10 +51,3 @@ def test_repeated_rows_do_not_change_distances(spark, data, repeats):
     doubled = spark.createDataFrame(data + extra, SCHEMA)
     for mode in ("keep", "offset", "exclude"):
         assert as_set(vehicle_distance(df, trip_end=mode)) == as_set(vehicle_distance(doubled, trip_end=mode))
-
-
-def test_broadcast_only_below_the_limit(spark):
-    small, big = spark.range(5), spark.range(50)
-    hinted = size_checked_broadcast(small, limit=10)
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    assert size_checked_broadcast(big, limit=10) is big

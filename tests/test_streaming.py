@@ -156,3 +156,16 @@ def test_jobs_leave_no_stream_running(spark, scratch, topic):
     ingest.ingest_with_restart(spark, source, target(scratch, "drill-check"), crash_after_raw=0)
     archive.archive_available(spark, source, os.path.join(scratch, "a"), os.path.join(scratch, "a-ckpt"))
     assert spark.streams.active == []
+
+
+def test_live_table_is_complete_after_a_crash_during_a_write(spark, scratch):
+    from linkpulse.streaming.runner import current_version, replace_table
+
+    path = os.path.join(scratch, "live")
+    assert current_version(spark, path) is None
+    write = replace_table(path)
+    for batch in range(4):
+        write(spark.range(batch + 1), batch)
+    assert len(os.listdir(path)) == 2
+    os.makedirs(os.path.join(path, f"{4:012d}-half", "_temporary"))  # made up: a write that never finished
+    assert spark.read.parquet(current_version(spark, path)).count() == 4
