@@ -10,6 +10,7 @@ in a fresh folder under the shared checkpoint root.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,11 +109,14 @@ def ingest_link_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.groupBy("time", "link").agg(F.sum("vcount").alias("vcount"), merged_speed().alias("vspeed"))
 
 
-def resume_ingest_after_restart(spark: SparkSession, data_dir: str, crash_after_raw: int = 0) -> DataFrame:
-    """Crash the ingest after a raw write, resume on the same checkpoint; returns the raw store."""
+def resume_ingest_after_restart(
+    spark: SparkSession, data_dir: str, crash_after_raw: int = 0, files_per_batch: int | None = None
+) -> DataFrame:
+    """Crash the ingest after the raw write of one micro-batch, resume on the same checkpoint; returns the raw store."""
     configure(spark)
     target = _ingest_target(spark, "ingest_restart")
-    ingest.ingest_with_restart(spark, _source(data_dir), target, crash_after_raw=crash_after_raw)
+    source = replace(_source(data_dir), max_files_per_trigger=files_per_batch)
+    ingest.ingest_with_restart(spark, source, target, crash_after_raw=crash_after_raw)
     return _stored(spark, target.raw_store, RAW_STORE_SCHEMA).select(*POSITION_COLUMNS)
 
 
@@ -130,8 +134,8 @@ def replay_trajectories_to_topic(
 ) -> DataFrame:
     """Replay the export to a topic folder in tick order; returns the published messages.
 
-    This catch-up replay sends five simulated minutes (60 ticks) per
-    micro-batch as fast as the sink accepts; a live replay uses
+    This catch-up replay takes five simulated minutes (60 ticks) per
+    micro-batch and sends them as fast as the sink accepts; a live replay uses
     ``ticks_per_batch=1, step_seconds=5``, one tick every 5 seconds.
     """
     configure(spark)

@@ -24,12 +24,14 @@ class TopicSource:
     ``kafka_options`` (for example ``kafka.bootstrap.servers`` and
     ``subscribe``) selects the Kafka source, read from the earliest offset.
     Otherwise ``path`` is a folder of landed record files, optionally narrowed
-    by ``file_glob``; ``max_files_per_trigger`` bounds each micro-batch.
+    by ``file_glob``. ``max_files_per_trigger`` or else ``max_bytes_per_trigger``
+    bounds each micro-batch; for Kafka the option ``maxOffsetsPerTrigger`` does.
     """
 
     path: str | None = None
     file_glob: str | None = None
     max_files_per_trigger: int | None = None
+    max_bytes_per_trigger: int = 8 << 30
     kafka_options: dict[str, str] = field(default_factory=dict)
 
 
@@ -50,6 +52,8 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
         reader = reader.option("pathGlobFilter", file_glob)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(source.max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(source.max_bytes_per_trigger))
     return reader.parquet(path)
 
 
@@ -58,6 +62,19 @@ def landed_table_source(data_dir: str, table: str = "position_messages") -> Topi
     return TopicSource(path=f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def topic_at(address: str, max_offsets: int = 10_000_000) -> TopicSource:
+    """The topic at ``kafka://host:port[,host:port]/topic``, or the folder of landed records at any other path.
+
+    A micro-batch takes at most ``max_offsets`` records of a Kafka topic.
+    """
+    if not address.startswith("kafka://"):
+        return TopicSource(path=address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    return TopicSource(
+        kafka_options={"kafka.bootstrap.servers": servers, "subscribe": name, "maxOffsetsPerTrigger": str(max_offsets)}
+    )
+
+
 # Kafka's timestamp type for a time set by the broker when it appends a record.
 LOG_APPEND_TIME = 1
 
@@ -75,9 +92,8 @@ def publish(messages: DataFrame, sink: TopicSink) -> None:
     """Send one keyless message per row of ``messages`` (a ``value`` text column).
 
     Kafka assigns partitions and offsets itself. A folder of landed records
-    gets the record columns a topic source delivers: ``partition`` and
-    ``offset`` from ``messages`` (both required), the append time as
-    ``timestamp`` and log-append as its type; other columns are kept. The
+    gets the append time as ``timestamp`` and log-append as its type; other
+    columns of ``messages`` are kept. The
     write returns once every message is acknowledged (Kafka) or committed
     (files), so nothing is left unflushed when it returns.
     """
@@ -92,13 +108,11 @@ def publish(messages: DataFrame, sink: TopicSink) -> None:
             .save()
         )
         return
-    extra = [c for c in messages.columns if c not in ("value", "partition", "offset")]
+    extra = [c for c in messages.columns if c != "value"]
     records = messages.select(
         key,
         value,
         F.lit(sink.topic).alias("topic"),
-        F.col("partition").cast("int").alias("partition"),
-        F.col("offset").cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(LOG_APPEND_TIME).alias("timestamp_type"),
         *extra,

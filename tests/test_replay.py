@@ -47,30 +47,48 @@ def test_replay_sends_ticks_in_order(spark, scratch):
     assert ticks == sorted(ticks)
 
 
-def test_several_ticks_per_micro_batch_keep_tick_order_across_files(spark, scratch):
+def test_ticks_of_one_micro_batch_are_written_one_after_another(spark, scratch):
     topic = os.path.join(scratch, "topic")
-    trajectories = spark.createDataFrame(ROWS, TRAJECTORY_SCHEMA)
+    # Made-up export: 12 ticks with 40 vehicles each, sent in two micro-batches.
+    rows = [(i, str(i % 40), 5, "N1", "S1", 5.0 * (i // 40), "N1I1", 1.0, 1.0, 1.0) for i in range(480)]
     replay(
         spark,
-        trajectories,
+        spark.createDataFrame(rows, TRAJECTORY_SCHEMA),
         "2026-03-31 23:30:00",
         TopicSink(path=topic),
         staging=os.path.join(scratch, "staging"),
         checkpoint=os.path.join(scratch, "checkpoint"),
-        ticks_per_batch=3,
+        ticks_per_batch=6,
     )
-    files = sorted(f for f in os.listdir(topic) if f.endswith(".parquet"))
-    spans = []
-    for f in files:
-        t = spark.read.parquet(os.path.join(topic, f)).agg(F.min("tick_time"), F.max("tick_time")).first()
-        if t[0] is not None:
-            spans.append((t[0], t[1]))
-    assert sum(spark.read.parquet(os.path.join(topic, f)).count() for f in files) == 3
+    files = sorted((os.stat(os.path.join(topic, f)).st_mtime_ns, f) for f in os.listdir(topic) if f.endswith(".parquet"))
+    spans = [spark.read.parquet(os.path.join(topic, f)).agg(F.min("tick_time"), F.max("tick_time"), F.count("*")).first() for _, f in files]
+    assert sum(s[2] for s in spans) == 480
     assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
 
 
-def test_replayed_topic_feeds_the_ingest_and_audits(spark, scratch):
-    from linkpulse.operators.topic_audit import offset_gaps
+def test_retried_micro_batch_adds_nothing(spark, scratch):
+    topic, checkpoint = os.path.join(scratch, "topic"), os.path.join(scratch, "checkpoint")
+
+    def run():
+        replay(
+            spark,
+            spark.createDataFrame(ROWS, TRAJECTORY_SCHEMA),
+            "2026-03-31 23:30:00",
+            TopicSink(path=topic),
+            staging=os.path.join(scratch, "staging"),
+            checkpoint=checkpoint,
+            ticks_per_batch=3,
+        )
+
+    run()
+    # Made up: the process died after sending, before the micro-batch was committed.
+    for name in os.listdir(os.path.join(checkpoint, "commits")):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    run()
+    assert spark.read.parquet(topic).count() == 3
+
+
+def test_replayed_topic_feeds_the_ingest(spark, scratch):
     from linkpulse.sources.tables import read_raw_store
     from linkpulse.sources.topic import TopicSource
     from linkpulse.streaming import ingest
@@ -84,11 +102,7 @@ def test_replayed_topic_feeds_the_ingest_and_audits(spark, scratch):
         staging=os.path.join(scratch, "staging"),
         checkpoint=os.path.join(scratch, "checkpoint"),
         ticks_per_batch=1,
-        partitions=2,
     )
-    gaps = offset_gaps(spark.read.parquet(topic)).collect()
-    assert sum(r["records"] for r in gaps) == 3
-    assert all(r["missing"] == 0 and r["repeated"] == 0 and r["min_offset"] == 0 for r in gaps)
     target = ingest.IngestTarget(*(os.path.join(scratch, d) for d in ("raw", "stats", "ingest-checkpoint")))
     ingest.ingest_available(spark, TopicSource(path=topic), target)
     names = sorted((r["name"], r["link"]) for r in read_raw_store(spark, target.raw_store).collect())
