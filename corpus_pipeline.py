@@ -2,6 +2,7 @@
 
 Each stage takes the documents its predecessor kept and decides on whole texts.
 All stages but the last return documents with the columns they came with.
+Documents are known by their id, so rows without one are left out.
 """
 
 from __future__ import annotations
@@ -32,9 +33,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near copies."""
-    groups = group_near_copies(docs)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of every group of near copies; repeated rows of it stay once."""
+    kept = store(group_near_copies(docs).where("kept").groupBy("doc_id").agg(F.count("*").alias("copies")), "kept-ids")
+    once = docs.join(kept.where("copies = 1"), "doc_id", "left_semi")
+    # Only rows that repeat an id are shuffled to drop the surplus.
+    again = docs.join(kept.where("copies > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(again)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -203,8 +203,8 @@ def group_near_copies(
     Jaccard similarity of at least ``percent`` percent. ``component_id`` is the
     smallest id reachable over links, and the document with that id is
     ``kept``. Null texts and those without words have no shingles and no links.
-    Rows with equal ids are one document, the one with the greatest text; rows
-    without an id are left out.
+    An id is expected to name one text; repeated rows each return the same
+    result, and rows without an id are left out.
     """
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     signed = sign(docs, words_each, layout)
