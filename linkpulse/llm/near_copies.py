@@ -24,8 +24,9 @@ from linkpulse.llm.common import map_columns, store
 from linkpulse.llm.components import connected_components, rough_groups
 from linkpulse.llm.seen_twice import contains, seen_twice
 
-# Members of a group that one comparison task holds.
+# Documents that one comparison holds, and those compared with them.
 GROUP_BLOCK = 512
+GUEST_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -140,31 +141,45 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(similar(common, F.col("na"), F.col("nb"), percent)).select("a", "b")
 
 
+def crowds(members: DataFrame) -> DataFrame:
+    """(id, crowd): documents around the same much-shared key have the same crowd.
+
+    Every document takes its most shared key, and then the most shared one that
+    anybody under its keys has taken.
+    """
+    own = members.groupBy("id").agg(F.max(F.struct("c", "key")).alias("crowd"))
+    around = members.join(own, "id").groupBy("key").agg(F.max("crowd").alias("crowd"))
+    return members.join(around, "key").groupBy("id").agg(F.max("crowd")["key"].alias("crowd"))
+
+
 def links_between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between documents of different groups that share a key.
 
-    ``members`` has (key, id, n, s) and ``groups`` (id, component). The documents
-    of the smaller group are compared with the larger one's in blocks; one link
-    per document and block is returned, which is enough to join the groups.
+    ``members`` has (key, id, n, s, c) and ``groups`` (id, component). Documents
+    of smaller groups visit the crowds of larger ones, which are held in blocks,
+    so many small groups under one key cost no row for each pair of them. A task
+    returns only links that join groups it has not joined yet.
     """
-    inside = members.select("id").distinct().join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    inside = crowds(members).join(groups, "id", "left").select("id", "crowd", F.coalesce("component", "id").alias("component"))
     sizes = inside.groupBy("component").agg(F.count("*").alias("size"))
-    inside = store(inside.join(sizes, "component"), "groups")
+    inside = store(inside.join(sizes, "component").select("id", "crowd", F.struct("size", "component").alias("rank")), "groups")
     grouped = members.join(inside, "id")
-    # Bounds over a group's members under a key: no member can be similar unless both hold.
-    ahead = grouped.groupBy("key", F.col("component").alias("other")).agg(
-        F.max((100 + percent) * F.col("s") - percent * F.col("n")).alias("most"), F.min("n").alias("least"), F.first("size").alias("other_size")
+    # Bounds over a crowd's members under a key: no member can be similar unless both hold.
+    ahead = grouped.groupBy("key", F.col("crowd").alias("other")).agg(
+        F.max((100 + percent) * F.col("s") - percent * F.col("n")).alias("most"), F.min("n").alias("least"), F.max("rank").alias("top")
     )
-    smaller = (F.col("size") < F.col("other_size")) | ((F.col("size") == F.col("other_size")) & (F.col("component") < F.col("other")))
-    hopeful = smaller & (F.col("most") >= percent * F.col("n")) & similar(F.col("s"), F.col("n"), F.col("least"), percent)
-    visits = store(grouped.join(ahead, "key").where(hopeful).select("id", "other", "other_size").distinct(), "visits")
-    blocks = F.ceil(F.col("other_size") / GROUP_BLOCK)
-    visitors = visits.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))).join(sets, "id").select(
-        F.col("other").alias("group"), "block", "id", "shingles", F.lit(True).alias("visits")
+    hopeful = (F.col("top") > F.col("rank")) & (F.col("most") >= percent * F.col("n")) & similar(F.col("s"), F.col("n"), F.col("least"), percent)
+    visits = store(grouped.join(ahead, "key").where(hopeful).select("id", F.col("other").alias("crowd"), F.col("rank.component").alias("component")).distinct(), "visits")
+    # Hosts and guests are both dealt into blocks of bounded size, and every pair of blocks meets once.
+    plan = inside.groupBy("crowd").agg(F.ceil(F.count("*") / GROUP_BLOCK).alias("blocks")).join(
+        visits.groupBy("crowd").agg(F.ceil(F.count("*") / GUEST_BLOCK).alias("parts")), "crowd"
     )
-    visited = visits.select("other", "other_size").distinct()
-    hosts = inside.join(visited, F.col("component") == F.col("other")).join(sets, "id").select(
-        F.col("component").alias("group"), F.pmod(F.xxhash64("id"), blocks).alias("block"), "id", "shingles", F.lit(False).alias("visits")
+    plan = store(plan, "crowds")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    one_of = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    guests = visits.join(plan, "crowd").select("crowd", every("blocks").alias("block"), one_of("parts").alias("part"), "id", "component", F.lit(True).alias("visits"))
+    hosts = inside.join(plan, "crowd").select(
+        "crowd", one_of("blocks").alias("block"), every("parts").alias("part"), "id", F.col("rank.component").alias("component"), F.lit(False).alias("visits")
     )
 
     def compare(frame):
@@ -172,25 +187,34 @@ def links_between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame,
         import pandas as pd
 
         host, guests = frame[~frame["visits"]], frame[frame["visits"]]
-        out = []
-        if len(host):
+        out, joined = [], {}
+
+        def root(x):
+            while x in joined:
+                x = joined[x]
+            return x
+
+        if len(host) and len(guests):
             lengths = host["shingles"].str.len().to_numpy()
-            starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
             everything = np.concatenate(host["shingles"].to_numpy())
             order = np.argsort(everything, kind="stable")
             values, owner = everything[order], np.repeat(np.arange(len(host)), lengths)[order]
-            for me, mine in zip(guests["id"], guests["shingles"], strict=True):
+            ids, components = host["id"].tolist(), host["component"].tolist()
+            for me, group, mine in zip(guests["id"].tolist(), guests["component"].tolist(), guests["shingles"], strict=True):
                 lo, hi = np.searchsorted(values, mine, "left"), np.searchsorted(values, mine, "right")
                 n = hi - lo
                 at = np.repeat(lo - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
                 common = np.bincount(owner[at], minlength=len(host))
-                hit = np.flatnonzero((100 + percent) * common >= percent * (lengths + len(mine)))
-                if len(hit):
-                    out.append((me, host["id"].iloc[hit[0]]))
+                for i in np.flatnonzero((100 + percent) * common >= percent * (lengths + len(mine))).tolist():
+                    x, y = root(group), root(components[i])
+                    if x != y:
+                        joined[x] = y
+                        out.append((me, ids[i]))
         return pd.DataFrame(out, columns=["a", "b"])
 
     kind = sets.schema["id"].dataType.simpleString()
-    return visitors.unionByName(hosts).groupBy("group", "block").applyInPandas(compare, f"a {kind}, b {kind}")
+    both = guests.unionByName(hosts).join(sets.select("id", "shingles"), "id")
+    return both.groupBy("crowd", "block", "part").applyInPandas(compare, f"a {kind}, b {kind}")
 
 
 def group_near_copies(
@@ -212,7 +236,7 @@ def group_near_copies(
     firsts = signed.where("n > 0").groupBy("same").agg(F.min("id").alias("first"))
     distinct = signed.join(firsts, (signed["same"] == firsts["same"]) & (signed["id"] == firsts["first"]), "left_semi")
     keyed = distinct.select("id", F.explode("keys").alias("key")).distinct()
-    shared = store(keyed.withColumn("c", F.count("*").over(Window.partitionBy("key"))).where("c > 1").select("key", "id"), "shared-keys")
+    shared = store(keyed.withColumn("c", F.count("*").over(Window.partitionBy("key"))).where("c > 1").select("key", "id", "c"), "shared-keys")
     sets = shingle_sets(docs.join(shared.select("id").distinct(), "id"), words_each)
     # Without enough shingles in common with anybody, a document has no link.
     possible = shared_sizes(sets).where(similar(F.col("s"), F.col("n"), F.col("s"), percent))
