@@ -2,8 +2,9 @@
 
 The standard library's parser reports tags and text as a stream of events,
 which are cut into lines at block elements. Each line's ratio of text to tags,
-smoothed with a Gaussian over its neighbours, shows where the content lies:
-regions whose smoothed ratio reaches the threshold are kept whole.
+smoothed with a Gaussian over its neighbours, shows where the content lies.
+Article and main elements name the content themselves; on pages without them
+the ratios choose among the boxes (div and section elements) of the page.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ CHROME = frozenset(
     "script select style svg template textarea title".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that part a page into boxes.
+BOXES = frozenset("center div section".split())
 # Words in class, id or role that mark a part around the article.
 CHROME_WORDS = frozenset(
     "ad ads adbox adslot advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
@@ -43,26 +46,33 @@ WORD = re.compile(r"[a-z]+")
 
 
 class LineReader(HTMLParser):
-    """Collects (text, linked characters, tags, region) per line.
+    """Collects (text, linked characters, tags, region, box, heading) per line.
 
     ``region`` is the number of the enclosing article or main element, 0
-    outside of any, and -1 in the parts around the article.
+    outside of any, and -1 in the parts around the article. ``box`` is the
+    number of the innermost box, 0 outside of any; ``around`` has the box
+    around each box.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, int]] = []
-        self.open: list[tuple[str, int]] = []  # element, region inside it
+        self.lines: list[tuple[str, int, int, int, int, bool]] = []
+        self.open: list[tuple[str, int, int]] = []  # element, region and box inside it
+        self.around = [0]
         self.parts: list[str] = []
         self.linked = self.tags = self.links = self.regions = 0
 
     def region(self) -> int:
         return self.open[-1][1] if self.open else 0
 
+    def box(self) -> int:
+        return self.open[-1][2] if self.open else 0
+
     def end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.lines.append((text, self.linked, self.tags, self.region()))
+            heading = bool(self.open) and self.open[-1][0] in HEADINGS
+            self.lines.append((text, self.linked, self.tags, self.region(), self.box(), heading))
             self.tags = 0
         self.parts, self.linked = [], 0
 
@@ -75,7 +85,7 @@ class LineReader(HTMLParser):
         if tag in VOID:
             return
         if tag in ("article", "main"):  # a menu or page header left open ends here
-            while any(t in ("nav", "header", "head") for t, _ in self.open):
+            while any(t in ("nav", "header", "head") for t, *_ in self.open):
                 self.open.pop()
         elif tag == "body":
             self.open = [x for x in self.open if x[0] == "html"]
@@ -96,7 +106,11 @@ class LineReader(HTMLParser):
         elif region < -1 and tag in HEADINGS:
             region = -1 - region
         self.links += tag == "a"
-        self.open.append((tag, region))
+        box = self.box()
+        if tag in BOXES:
+            self.around.append(box)
+            box = len(self.around) - 1
+        self.open.append((tag, region, box))
 
     def handle_endtag(self, tag):
         if tag in BLOCKS or self.region() < 0:
@@ -104,7 +118,7 @@ class LineReader(HTMLParser):
         self.tags += 1
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                self.links -= sum(t == "a" for t, _ in self.open[i:])
+                self.links -= sum(t == "a" for t, *_ in self.open[i:])
                 del self.open[i:]
                 break
             if self.open[i][0] in ("article", "main", "body") and tag not in BLOCKS:
@@ -127,14 +141,66 @@ def smooth(values: list[float], sigma: float = 1.0) -> list[float]:
     return out
 
 
-def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5) -> str:
-    """Text of the content regions, blocks joined by an empty line.
+def text_ratios(lines: list[tuple], sigma: float) -> list[float]:
+    """Smoothed ratio of unlinked text to tags of each line."""
+    return smooth([(len(text) - linked) / max(1, tags) for text, linked, tags, *_ in lines], sigma)
+
+
+def without_menus(lines: list[tuple], members: list[int], ratios: list[float], least: float) -> list[int]:
+    """``members`` without the link-only lines below ``least`` at either end."""
+    menu = [lines[i][1] >= len(lines[i][0]) and ratios[i] < least for i in members]
+    while members and menu[0]:
+        members, menu = members[1:], menu[1:]
+    while members and menu[-1]:
+        members, menu = members[:-1], menu[:-1]
+    return members
+
+
+def content_of_boxes(lines: list[tuple], around: list[int], sigma: float, share: float) -> list[int]:
+    """Positions of the content lines on a page that does not name its article.
 
-    Regions are article and main elements, or, on pages without them, runs of
-    lines outside the parts around the article. A region counts when its
-    highest smoothed ratio reaches ``threshold`` standard deviations. Without
-    an article element, link-only lines below the threshold at either end of a
-    run are left out.
+    Half of the text, each line weighted by the root of its length, has at
+    least the typical ratio. Boxes are smoothed one by one, so that a notice
+    gains nothing from the article beside it, and those that reach ``share`` of
+    the typical ratio are content. What stands between their lines stays, such
+    as captions and tables, and so do headings right before them.
+    """
+    boxes: dict[int, list[int]] = {}
+    for i, line in enumerate(lines):
+        boxes.setdefault(line[4], []).append(i)
+    ratios = [0.0] * len(lines)
+    for members in boxes.values():
+        for i, ratio in zip(members, text_ratios([lines[i] for i in members], sigma), strict=True):
+            ratios[i] = ratio
+    weights = [math.sqrt(len(text) - min(linked, len(text))) for text, linked, *_ in lines]
+    typical, above = 0.0, 0.0
+    for i in sorted(range(len(lines)), key=lambda i: -ratios[i]):
+        typical, above = ratios[i], above + weights[i]
+        if above >= sum(weights) / 2:
+            break
+    least = share * typical
+    spans: dict[int, list[int]] = {}
+    for box, members in boxes.items():
+        alone = len(members) == 1  # a paragraph of the box around it
+        members = without_menus(lines, members, ratios, least)
+        if members and max(ratios[i] for i in members) >= least:
+            spans.setdefault(around[box] if alone else box, []).extend(members)
+    kept: set[int] = set()
+    for members in spans.values():
+        first = min(members)
+        while first and lines[first - 1][5]:
+            first -= 1
+        kept.update(range(first, max(members) + 1))
+    return sorted(kept)
+
+
+def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5, share: float = 0.5) -> str:
+    """Text of the content, blocks joined by an empty line.
+
+    Article and main elements are kept whole when their highest smoothed ratio
+    reaches ``threshold`` standard deviations. On pages without them, the boxes
+    outside the parts around the article are kept whose ratio reaches ``share``
+    of the typical one; link-only lines at either end of a box are left out.
     """
     if not html:
         return ""
@@ -143,27 +209,18 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5) -> s
     reader.close()
     reader.end_line()
     lines = [x for x in reader.lines if x[3] >= 0]
-    if any(x[3] > 0 for x in lines):
-        lines = [x for x in lines if x[3] > 0]
     if not lines:
         return ""
-    ratios = smooth([(len(text) - linked) / max(1, tags) for text, linked, tags, _ in lines], sigma)
+    if all(x[3] == 0 for x in lines):
+        return "\n\n".join(lines[i][0] for i in content_of_boxes(lines, reader.around, sigma, share))
+    lines = [x for x in lines if x[3] > 0]
+    ratios = text_ratios(lines, sigma)
     mean = sum(ratios) / len(ratios)
     least = threshold * math.sqrt(sum((r - mean) ** 2 for r in ratios) / len(ratios))
-    regions: dict[int, list[int]] = {}
-    for i, line in enumerate(lines):
-        regions.setdefault(line[3], []).append(i)
-    kept = []
-    for region, members in regions.items():
-        if region == 0:
-            menu = [lines[i][1] >= len(lines[i][0]) and ratios[i] < least for i in members]
-            while members and menu[0]:
-                members, menu = members[1:], menu[1:]
-            while members and menu[-1]:
-                members, menu = members[:-1], menu[:-1]
-        if members and max(ratios[i] for i in members) >= least:
-            kept += members
-    return "\n\n".join(lines[i][0] for i in sorted(kept))
+    highest: dict[int, float] = {}
+    for line, ratio in zip(lines, ratios, strict=True):
+        highest[line[3]] = max(ratio, highest.get(line[3], 0.0))
+    return "\n\n".join(x[0] for x in lines if highest[x[3]] >= least)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -99,6 +99,21 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>Menu</nav>") == ""
 
 
+def test_main_text_of_pages_without_telling_names():
+    # Made up: notices, adverts and a footer in plain boxes, around an article in one box, in a box per paragraph, and without a box.
+    long = [f"Paragraph {i} tells " + "a good deal about the matter at hand, " * (4 + i) for i in range(4)]
+    long = [x.strip() for x in long]
+    before = "<body><div><div>We use small files to remember you.</div><div><a href=a>Home</a> <a href=b>News</a></div><div><p>Buy two, pay one!<p>Only today.</div>"
+    after = "<div>All rights reserved.</div><div><p>Call us.<p>Write to us.</div></div></body>"
+    body = ["A title", long[0], long[1], "Short.", "1", "2", long[2], long[3]]
+    one = f"<h1>A title</h1><div><p>{long[0]}<p>{long[1]}<p>Short.<div><table><tr><td>1<td>2</table></div><p>{long[2]}<p>{long[3]}</div>"
+    many = "<h1>A title</h1>" + "".join(f"<div>{x}</div>" for x in body[1:])
+    for article in (one, many):
+        assert main_text.main_text(before + article + after).split("\n\n") == body
+    assert main_text.main_text("<body><p>Only a few words.").split("\n\n") == ["Only a few words."]
+    assert main_text.main_text(f"<body><h1>A title</h1><p>{long[0]}<p>End.<div>All rights reserved.</div>").split("\n\n") == ["A title", long[0], "End."]
+
+
 def test_neighbours_reach_the_recall(spark):
     import numpy as np
 
