@@ -2,7 +2,9 @@
 
 Two first-order Markov models of characters are trained on the corpus: one on
 the strings that the fixed patterns mark as secrets, one on ordinary text. A
-long token that the first explains much better than the second is reported.
+token, or a part of one between separators, is reported when the first explains
+it much better than the second. The evidence adds up over its characters, so
+short strings need to look more random than long ones.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ ASSIGN = re.compile(
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+SEPARATORS = b"+/_=-"
 TOKEN_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
 
 
@@ -69,54 +71,96 @@ def transition_counts(documents: DataFrame, text_col: str = "text") -> DataFrame
     return counted.groupBy("pair").agg(F.sum("secret").alias("secret"), F.sum("ordinary").alias("ordinary"))
 
 
-def log_ratios(counts: DataFrame, smoothing: float = 5.0) -> list[float]:
+def log_ratios(counts: DataFrame, smoothing: float = 1.0, random: float = 0.5, odd: float = 0.02, capitals: float = 0.1) -> list[float]:
     """Log-likelihood ratio of each character pair, secret against ordinary (65,536 values).
 
-    At most 65,536 rows come to the driver. Without any example of a secret the
-    first model is a uniformly random string.
+    The share ``random`` of secrets is taken to be uniformly random, so that
+    keys unlike the known ones are found too, and the share ``odd`` of ordinary
+    text, so that a few unseen pairs prove nothing at any size of corpus.
+    Ordinary words may also stand in capitals, at the rate ``capitals``. At most
+    65,536 rows come to the driver.
     """
     secret, ordinary = [0.0] * 65536, [0.0] * 65536
     for r in counts.where("pair BETWEEN 0 AND 65535").collect():
         secret[r["pair"]], ordinary[r["pair"]] = r["secret"], r["ordinary"]
+    letters = range(ord("a"), ord("z") + 1)
+    for a in letters:
+        for b in letters:
+            ordinary[256 * (a - 32) + b - 32] += capitals * ordinary[256 * a + b]
     out = [0.0] * 65536
     for a in TOKEN_BYTES:
         row = [256 * a + b for b in TOKEN_BYTES]
         n = len(row) * smoothing
         all_s, all_o = sum(secret[p] for p in row) + n, sum(ordinary[p] for p in row) + n
         for p in row:
-            out[p] = log((secret[p] + smoothing) / all_s) - log((ordinary[p] + smoothing) / all_o)
+            likely_s = (1 - random) * (secret[p] + smoothing) / all_s + random / len(row)
+            likely_o = (1 - odd) * (ordinary[p] + smoothing) / all_o + odd / len(row)
+            out[p] = log(likely_s) - log(likely_o)
     return out
 
 
+def random_runs(parts: list[tuple[int, int, float]], text: bytes, threshold: float) -> list[tuple[int, int]]:
+    """(start, end) of the runs of neighbouring parts whose summed ratios reach ``threshold``.
+
+    ``parts`` has (start, end, ratio) of the parts with a ratio above zero, in
+    order. Neighbours have nothing but separators between them.
+    """
+    found = []
+    start = end = -1
+    total = 0.0
+    for s, e, ratio in parts:
+        if total and not text[end:s].strip(SEPARATORS):
+            end, total = e, total + ratio
+            continue
+        if total >= threshold:
+            found.append((start, end))
+        start, end, total = s, e, ratio
+    if total >= threshold:
+        found.append((start, end))
+    return found
+
+
 def find_secrets(
-    documents: DataFrame, ratios: list[float], id_col: str = "doc_id", text_col: str = "text", threshold: float = 1.0
+    documents: DataFrame, ratios: list[float], id_col: str = "doc_id", text_col: str = "text", threshold: float = 12.0
 ) -> DataFrame:
     """Spans of secrets per row: ``id_col`` and ``spans``, an array of (kind, start, end).
 
     Positions are code points, the end is exclusive, and spans are sorted by
-    start, then kind. A long token counts as ``markov`` when it overlaps no
-    fixed-pattern match, mixes letters and digits, and its mean log-likelihood
-    ratio per character pair reaches ``threshold``. Null and empty texts have
-    no spans; repeated rows are searched one by one.
+    start, then kind. Neighbouring parts of a token, or one of them, count as
+    ``markov`` when they overlap no fixed-pattern match and their summed
+    log-likelihood ratio reaches ``threshold``. Null and empty texts have no
+    spans; repeated rows are searched one by one.
     """
 
     def search(batches):
         import numpy as np
 
         table = np.array(ratios)
+        inside = np.zeros(256, bool)
+        inside[[b for b in TOKEN_BYTES if chr(b).isalnum()]] = True
+
+        def scored_parts(text):
+            """The text in ASCII, and (start, end, ratio) of its parts with a ratio above zero."""
+            data = text.encode("ascii", "replace")  # one byte for each code point
+            b = np.frombuffer(data, np.uint8)
+            within = inside[b]
+            edges = np.flatnonzero(np.diff(within, prepend=False, append=False))
+            starts, ends = edges[::2], edges[1::2]
+            pairs = np.where(within[:-1] & within[1:], table[(b[:-1].astype(np.uint16) << 8) | b[1:]], 0.0)
+            sums = np.concatenate([[0.0], np.cumsum(pairs)])
+            ratio = sums[ends - 1] - sums[starts]
+            at = np.flatnonzero(ratio > 0)
+            return data, list(zip(starts[at].tolist(), ends[at].tolist(), ratio[at].tolist(), strict=True))
 
         def spans(text):
             if not text:
                 return []
             found = [(s, e, k) for s, e, k, _ in known_secrets(text)]
             fixed = list(found)
-            for m in LONG_TOKEN.finditer(text):
-                token, s, e = m[0], m.start(), m.end()
-                if token.isalpha() or not re.search("[A-Za-z]", token) or not re.search("[0-9]", token) or any(s < y and x < e for x, y, _ in fixed):
-                    continue
-                b = np.frombuffer(token.encode(), np.uint8).astype(np.uint16)
-                if table[(b[:-1] << 8) | b[1:]].mean() >= threshold:
-                    found.append((s, e, 3))
+            data, parts = scored_parts(text)
+            if fixed:
+                parts = [p for p in parts if not any(p[0] < y and x < p[1] for x, y, _ in fixed)]
+            found += [(s, e, 3) for s, e in random_runs(parts, data, threshold)]
             return [{"kind": KINDS[k], "start": s, "end": e} for s, e, k in sorted(found, key=lambda x: (x[0], x[2]))]
 
         for ids, texts in batches:

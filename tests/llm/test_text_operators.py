@@ -82,6 +82,26 @@ def test_secrets(spark):
         assert fixed == plain.secret_spans(texts[r["doc_id"]])
 
 
+def test_random_keys_and_ordinary_identifiers(spark):
+    import random
+    import string
+
+    # Made up: prose, identifiers and random keys, none of them a real credential.
+    rng = random.Random(5)
+    words = "the reader opens a large file and returns every value that was stored under its name before the next request for data".split()
+    joins = [" ".join, "_".join, "-".join, "/".join, lambda w: w[0] + "".join(x.title() for x in w[1:]), lambda w: "_".join(w).upper()]
+    ordinary = [" ".join(join(rng.choices(words, k=rng.randint(2, 6))) for join in joins * 5) + f" part{i} {i}" for i in range(200)]
+    letters, mixed = string.ascii_letters, string.ascii_letters + string.digits
+    keys = ["".join(rng.choices(chars, k=n)) for chars in (letters, mixed) for n in (16, 20, 40) for _ in range(20)]
+    texts = ordinary + [f"it is {k} today" for k in keys] + [f"/the/large/file/{k}/returns/every/value/stored/before/the/next/request" for k in keys]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    ratios = secrets.log_ratios(secrets.transition_counts(docs.where(f"doc_id < {len(ordinary) // 2}")))
+    found = {r["doc_id"]: [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["spans"]] for r in secrets.find_secrets(docs, ratios).collect()}
+    assert not any(found[i] for i in range(len(ordinary)))
+    exact = sum(found[len(ordinary) + i] == [k] for i, k in enumerate(keys * 2))
+    assert exact >= 0.95 * 2 * len(keys)
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.org/es/1?x", "https://EXAMPLE.org/en/12", "http://example.org/en/2", "http://badexample.com/de/", "http://org", "org/", None, "", "x://b.com/fr/#z", "http://x.org.evil.net/a"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
