@@ -47,9 +47,8 @@ class SeverityModel:
         return [1 / (1 + exp(min(700.0, t - total))) for t in self.thresholds]
 
 
-def severity_grades(x_words: list[set[str]], toxic: list[int], telling: set[str]) -> list[int]:
+def severity_grades(hits: list[int], toxic: list[int]) -> list[int]:
     """Grade 0 for clean texts, 1 to ``GRADES`` for toxic ones by how many telling words they hold."""
-    hits = [len(words & telling) for words in x_words]
     some = sorted(h for h, t in zip(hits, toxic, strict=True) if t)
     cuts = [some[len(some) * g // GRADES] for g in range(1, GRADES)]
     return [1 + sum(h > c for c in cuts) if t else 0 for h, t in zip(hits, toxic, strict=True)]
@@ -57,7 +56,7 @@ def severity_grades(x_words: list[set[str]], toxic: list[int], telling: set[str]
 
 def fit_severity(
     documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    sample_rows: int = 10_000, least_documents: int = 4, steps: int = 1500,
+    sample_rows: int = 20_000, least_documents: int = 4, steps: int = 1500,
 ) -> SeverityModel:
     """Learn from labelled texts (1 toxic, 0 clean).
 
@@ -93,28 +92,36 @@ def fit_severity(
     kept = counts.where(n >= least_documents).where((F.abs(surprise) >= 4.0) | F.startswith("word", F.lit("#"))).select("word", ratio.alias("ratio"))
     ratios = {r["word"]: r["ratio"] for r in kept.orderBy("word").collect()}
     vocabulary = {w: i for i, w in enumerate(ratios)}
-    telling = {w for w, r in ratios.items() if r >= 3 and w[0] != "#"}
-    chosen = F.lit(list(vocabulary) or [""])
-    data = rows.select(F.array_intersect("words", chosen).alias("words"), "label").collect()
-    found = [set(r["words"]) for r in data]
-    grade = np.array(severity_grades(found, [r["label"] for r in data], telling))
-    x = np.zeros((len(data), len(vocabulary)), np.float32)
-    for i, present in enumerate(found):
-        x[i, [vocabulary[w] for w in present if w in vocabulary]] = 1
+
+    def positions(batches):
+        for found, marks in batches:
+            yield [[[vocabulary[w] for w in words if w in vocabulary] for words in found], marks]
+
+    # Only the places of the words that occur reach the driver: one pair (text, word) for each.
+    data = map_columns(rows, positions, "places array<int>, label int").toArrow().combine_chunks()
+    places = data["places"].combine_chunks()
+    word, text = places.flatten().to_numpy(), np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
+    telling = np.array([r >= 3 and w[0] != "#" for w, r in ratios.items()], bool)
+    hits = np.bincount(text[telling[word]], minlength=len(places))
+    grade = np.array(severity_grades(hits.tolist(), data["label"].to_pylist()))
+    x = np.zeros((len(places), len(vocabulary)), np.float32)
+    x[text, word] = 1
     levels = np.arange(1, GRADES + 1)
     reached = (grade[:, None] >= levels).astype(float)
     # Toxic texts are few; weighting them keeps the model from calling doubtful ones clean.
     weight = np.where(grade > 0, (sizes[0] / sizes[1]) ** 0.5, 1.0)[:, None]
-    w, first, gaps = np.zeros(len(vocabulary), np.float32), 1.0, np.zeros(GRADES - 1)
-    speed = np.zeros(len(vocabulary) + GRADES, np.float32)
+    w, first, gaps = np.zeros(len(vocabulary)), 1.0, np.zeros(GRADES - 1)
+    speed = np.zeros(len(vocabulary) + GRADES)
     for _ in range(steps):
         # Gaps are kept as logarithms, so the thresholds stay ordered.
         cuts = first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))])
-        error = weight * (reached - 1 / (1 + np.exp(np.clip(cuts - (x @ w)[:, None], -30, 30))))
+        total = x @ w.astype(np.float32)
+        error = weight * (reached - 1 / (1 + np.exp(np.clip(cuts - total[:, None], -30, 30))))
         slope = error.mean(axis=0)
         later = np.cumsum(slope[::-1])[::-1]
-        step = np.concatenate([error.sum(axis=1).astype(np.float32) @ x / len(x) - 1e-4 * w, [-later[0]], -later[1:] * np.exp(gaps)])
-        speed = 0.9 * speed + step.astype(np.float32)
+        pull = error.sum(axis=1).astype(np.float32) @ x / len(places)
+        step = np.concatenate([pull - 1e-4 * w, [-later[0]], -later[1:] * np.exp(gaps)])
+        speed = 0.9 * speed + step
         w, first, gaps = w + speed[: len(w)], first + speed[len(w)], gaps + 0.1 * speed[len(w) + 1 :]
     return SeverityModel({k: float(w[i]) for k, i in vocabulary.items()}, cuts.tolist())
 

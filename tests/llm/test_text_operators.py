@@ -165,6 +165,14 @@ def test_models_on_held_out_documents(spark, data_root):
     assert sum(r["toxic"] == (labels[r["doc_id"]]["toxic"] == 1) for r in rows) >= 0.9 * len(rows) > 0
 
 
+def test_severity_learns_from_twenty_thousand_labels(spark):
+    # Made up: one insult stands only in the toxic texts that come last in the order of the sample.
+    ids = spark.range(16_000).selectExpr("id AS doc_id", "row_number() OVER (ORDER BY xxhash64(id), id) AS place")
+    rows = ids.selectExpr("doc_id", "CASE WHEN place > 15000 THEN 'you grumbler' WHEN place % 10 = 0 THEN 'you rascal' ELSE 'good day' END AS text", "int(place > 15000 OR place % 10 = 0) AS toxic")
+    model = toxicity.fit_severity(rows, rows, steps=300)
+    assert model.weights["grumbler"] > 0 and model.weights["rascal"] > 0 > model.weights["good"]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeated_lines.drop_repeated_lines(none).count() == 0
