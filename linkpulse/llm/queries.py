@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.llm import (
-    contamination, main_text, near_copies, neighbours, packing, quality, repeated_lines, secrets, toxicity, url_rules,
+    contamination, importance, language, main_text, near_copies, neighbours, packing, quality, repeated_lines, secrets, toxicity,
+    url_rules,
 )
 from linkpulse.llm.common import prepare
 
@@ -101,3 +102,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near copies among the documents, by four-word shingles."""
     return near_copies.group_near_copies(table(spark, data_dir, "documents"), words_each=4)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twentieth of the documents drawn for reading most like the benchmark."""
+    return importance.resample_towards(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from those that state theirs."""
+    return language.identify_languages(table(spark, data_dir, "documents"))
