@@ -12,6 +12,7 @@ import os
 from collections import ChainMap
 from dataclasses import dataclass
 from string import punctuation
+from unicodedata import normalize
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,15 @@ class Limits:
     pool: int = 512
 
 
+def letters_only(word: str) -> bool:
+    """Whether a word is still all letters once the tokenizer has normalised it.
+
+    Some letters, such as a capital I with a dot, become a letter and a mark,
+    which the tokenizer joins with punctuation after it.
+    """
+    return word.isalpha() and normalize("NFC", normalize("NFC", word).lower()).isalpha()
+
+
 class WordTokenizer:
     """Token ids of texts, looked up by space-separated word.
 
@@ -79,7 +89,7 @@ class WordTokenizer:
         gaps = [[i for i, x in enumerate(row) if x is None] for row in ids]
         new = list({words[i] for words, at in zip(split, gaps, strict=True) for i in at})
         stems = [w.rstrip(punctuation) for w in new]
-        stems = [(s.lower() if s.isascii() else s) if s.isalpha() else w for s, w in zip(stems, new, strict=True)]
+        stems = [s.lower() if s.isascii() and s.isalpha() else s if letters_only(s) else w for s, w in zip(stems, new, strict=True)]
         tails = [w[len(s) :] for s, w in zip(stems, new, strict=True)]
         found = self.parts(list({*stems, *tails} - known.keys()))
         both = ChainMap(found, known) if len(known) >= CACHED_WORDS else known
@@ -139,9 +149,13 @@ class Packer:
         return doc, start, ids[:length], loss_from, total
 
     def fill(self) -> None:
-        """Build one sequence; the last ones of a task take power-of-two lengths, which need no padding."""
+        """Build one sequence; where the pool can't fill it, it takes a power-of-two length, which needs no padding."""
         limits, np = self.limits, self.np
-        size = limits.tokens if self.waiting >= limits.tokens else 1 << (self.waiting.bit_length() - 1)
+        reach = self.waiting
+        if len(self.pool) > limits.segments:  # short pieces use up the segments before the tokens
+            lengths = self.needs[: len(self.pool), 0] * limits.tokens
+            reach = round(np.partition(lengths, -limits.segments)[-limits.segments :].sum())
+        size = limits.tokens if reach >= limits.tokens else 1 << (reach.bit_length() - 1)
         tokens, segments, loss = size, limits.segments, limits.loss_tokens
         while tokens and segments and loss and self.pool:
             needs = self.needs[: len(self.pool)]
@@ -181,9 +195,9 @@ def pack_sequences(
     ``offset``. Texts are cut where a sequence ends, and every id lies in one
     piece. ``prompt_col`` names a text put before ``text_col`` whose tokens bear
     no loss; without it all tokens do. A null or empty text is just ``end_id``.
-    Repeated rows are packed each. Only the last sequences of a task are shorter
-    than the limit, with power-of-two lengths, unless the segment or loss limit
-    closes a sequence early.
+    Repeated rows are packed each; an empty table has no pieces. Sequences are
+    full but for the last ones of a task and those that short texts fill up to
+    the segment limit, which take power-of-two lengths.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = examples.sparkSession.sparkContext.broadcast({"definition": f.read()})

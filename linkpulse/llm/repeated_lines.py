@@ -34,6 +34,7 @@ def drop_repeated_lines(
     least_chars: int = 40,
     least_documents: int = 5,
     log2_bits: int = 27,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Remove lines shared by many documents: ``id_col``, ``text``, ``n_lines``, ``n_dropped``.
 
@@ -43,9 +44,13 @@ def drop_repeated_lines(
     with the largest id. The other lines stay in order. A null or empty text is
     one empty line. Every row counts as a document, so rows with equal ids count
     one by one and keep the same lines; a document without an id keeps its lines.
-    ``log2_bits`` sizes the filters; it has no influence on the result.
+    ``log2_bits`` sizes the filters; it has no influence on the result. The
+    columns named in ``carried`` come back unchanged as the fields of a column
+    ``carried``. An empty table gives an empty one.
     """
-    docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    more = [F.struct(*carried).alias("carried")] if carried else []
+    whole = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *more)
+    docs = whole.select("id", "text")
     kind = docs.schema["id"].dataType.simpleString()
 
     def hashes(columns):
@@ -67,11 +72,13 @@ def drop_repeated_lines(
                 yield [list(c) for c in zip(*(x for x, h in zip(found, hit, strict=True) if h))] or [[], []]
 
     lines = store(map_columns(docs, suspects, f"id {kind}, key binary"), "repeated-lines")
-    common = lines.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("keeper")).where(F.col("n") >= least_documents)
+    counted = lines.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
+    # Stored, so that the join below can split the rows of a very common line among tasks.
+    common = store(counted.where(F.col("n") >= least_documents), "common-lines")
     losses = lines.join(common, "key").where("id != keeper").groupBy("id").agg(F.collect_set("key").alias("drop"))
 
     def clean(batches):
-        for ids, texts, drops in batches:
+        for ids, texts, *rest, drops in batches:
             kept, total = [], []
             for text, drop in zip(texts, drops, strict=True):
                 split = (text or "").split("\n")
@@ -80,8 +87,9 @@ def drop_repeated_lines(
                     gone = set(drop)
                     split = [x for x in split if len(x) < least_chars or line_key(x) not in gone]
                 kept.append(split)
-            yield [ids, ["\n".join(x) for x in kept], total, [n - len(x) for n, x in zip(total, kept, strict=True)]]
+            yield [ids, ["\n".join(x) for x in kept], *rest, total, [n - len(x) for n, x in zip(total, kept, strict=True)]]
 
+    kept = [f"{f.name} {f.dataType.simpleString()}" for f in whole.schema]
     return map_columns(
-        docs.join(losses, "id", "left"), clean, f"id {kind}, text string, n_lines bigint, n_dropped bigint"
+        whole.join(losses, "id", "left"), clean, f"{', '.join(kept)}, n_lines bigint, n_dropped bigint"
     ).withColumnRenamed("id", id_col)

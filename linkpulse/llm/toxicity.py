@@ -64,7 +64,8 @@ def fit_severity(
     of their id. The labels only tell toxic from clean; toxic texts are graded
     by how many distinct features they hold that toxic texts use at least three
     times as often as clean ones. Null labels are left out; of several labels
-    the largest counts. Raises ``ValueError`` unless both labels occur.
+    the largest counts. Unless toxic and clean texts are labelled, the model
+    finds every text clean.
     """
     import numpy as np
 
@@ -80,7 +81,7 @@ def fit_severity(
     # Word counts by label are summed by Spark, so only telling words reach the driver.
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if not (sizes.get(0) and sizes.get(1)):
-        raise ValueError("toxicity labels must hold toxic and clean documents")
+        return SeverityModel({}, [700.0] * GRADES)
     counts = rows.select(F.explode("words").alias("word"), "label").groupBy("word").agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
     )
@@ -131,7 +132,7 @@ def score_toxicity(documents: DataFrame, model: SeverityModel, id_col: str = "do
 
     ``severity`` is the expected grade (0 to ``GRADES``), ``grade`` the number of
     grades that are likelier reached than not, ``toxic`` whether it is above 0.
-    Null and empty texts hold no word and score lowest.
+    Null and empty texts hold no word and score lowest; repeated rows score alike.
     """
 
     def score(batches):

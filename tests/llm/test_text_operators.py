@@ -54,6 +54,35 @@ def test_proximity(spark):
     assert [r["id"] for r in contamination.proximity_matches(index, [[1, 0]], 3).collect()] == [1]
 
 
+def test_words_have_the_ids_of_the_tokenizer():
+    import random
+
+    import numpy as np
+    from tokenizers import Tokenizer
+
+    with open(queries.tokenizer_file(), encoding="utf-8") as f:
+        definition = f.read()
+    rng = random.Random(3)
+    letters = [chr(c) for a, b in ((32, 0x250), (0x5B0, 0x5F5), (0xFB1D, 0xFB50), (0x1E00, 0x2200), (0x4E00, 0x4E40)) for c in range(a, b) if chr(c).isprintable()]
+    texts = ["VEL\u0130.", "\ufb2a.", None] + ["".join(rng.choices(letters, k=rng.randint(1, 5))) + rng.choice([".", "!", "'s", "", ", x"]) for _ in range(5_000)]
+    whole = Tokenizer.from_str(definition)
+    for text, ids in zip(texts, packing.WordTokenizer(definition).encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
+
+
+def test_short_texts_pack_without_padding():
+    import numpy as np
+
+    packer = packing.Packer(packing.Limits(), 0)
+    for i in range(5_000):
+        packer.add(i, np.zeros(3, "<u4"), 0)
+    packer.drain()
+    held = {}
+    for *_, length, _, _, sequence, _ in packer.out:
+        held[sequence] = held.get(sequence, 0) + length
+    assert sum(held.values()) == 15_000 and all(n & (n - 1) == 0 for n in held.values())
+
+
 def test_packing_keeps_every_token_once(docs):
     from tokenizers import Tokenizer
 
@@ -119,6 +148,29 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>Menu</nav>") == ""
 
 
+def test_main_text_keeps_what_an_article_says():
+    page = "<body><nav>Menu</nav><article><h1>T</h1>{}</article><footer>F</footer></body>"
+    texts = {
+        "<p>A long paragraph <span class='share-note'>x</span> and its end.": ["A long paragraph x and its end."],
+        "<p class='notice'>Cookies<p>First paragraph<p>Second": ["First paragraph", "Second"],
+        "<section id='related-work'><p>Others found much about this before.</section><h2 id='comments-in-code'>Comments</h2>": ["Others found much about this before.", "Comments"],
+        "<p>Press <label>Save</label> to keep it<p><button>Share</button>": ["Press Save to keep it"],
+        "<p>A <script>x='<p>'</script>b <noscript><p>hidden</p></noscript>c": ["A b c"],
+        "<p>Text enough for a paragraph.<div><a href=x>Buy now at the shop</a></div><div class='comment-list'><p>I liked it.</div>": ["Text enough for a paragraph."],
+    }
+    for html, expected in texts.items():
+        assert main_text.main_text(page.format(html)).split("\n\n") == ["T", *expected]
+
+
+def test_main_text_of_malformed_pages_takes_no_time():
+    import time
+
+    start = time.monotonic()
+    for page in ("<article>" + "<b>" * 20_000 + "</i>" * 20_000 + "x", "<b><article>" + "<i>" * 20_000 + "</b>" * 20_000 + "x", "<article>" + "<div>x " * 20_000):
+        assert main_text.main_text(page).startswith("x")
+    assert time.monotonic() - start < 20
+
+
 def test_main_text_of_pages_without_telling_names():
     # Made up: notices, adverts and a footer in plain boxes, around an article in one box, in a box per paragraph, and without a box.
     long = [f"Paragraph {i} tells " + "a good deal about the matter at hand, " * (4 + i) for i in range(4)]
@@ -178,6 +230,15 @@ def test_empty_tables(spark, docs):
     assert repeated_lines.drop_repeated_lines(none).count() == 0
     assert near_copies.group_near_copies(none).count() == 0
     assert packing.pack_sequences(none, queries.tokenizer_file(), 2).count() == 0
-    assert quality.document_features(none).count() == 0
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id bigint, quality int, toxic int")
+    for known in (labels, labels.limit(0)):  # labels of one kind or none: nothing is rejected
+        assert quality.score_quality(none, known).count() == 0
+        assert {r["predicted"] for r in quality.score_quality(docs, known).collect()} == {1}
+        assert {r["toxic"] for r in toxicity.score_toxicity(docs, toxicity.fit_severity(docs, known)).collect()} == {False}
+    pages = spark.createDataFrame([], "page_id bigint, url string, html string")
+    assert main_text.extract_main_text(pages).count() == url_rules.judge_urls(pages, url_rules.rule_table(spark, queries.URL_RULES)).count() == 0
+    assert secrets.find_secrets(none, secrets.log_ratios(secrets.transition_counts(none))).count() == 0
+    vectors = spark.createDataFrame([], "vec_id bigint, embedding array<double>")
+    assert neighbours.nearest_neighbours(vectors, vectors).count() == 0
     items = spark.createDataFrame([], "item_id bigint, text string")
     assert {r["n_hit"] for r in contamination.find_contamination(docs, items).collect()} == {0}
