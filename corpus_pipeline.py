@@ -27,9 +27,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that many of them share; those left without any text go."""
-    cleaned = drop_repeated_lines(docs.select("doc_id", "text")).where("n_dropped < n_lines").select("doc_id", F.col("text").alias("kept"))
-    joined = docs.drop("text", "n_chars").join(cleaned, "doc_id")
-    return joined.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("kept").cast("bigint")).select(*docs.columns)
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+    cleaned = drop_repeated_lines(docs, carried=others).where("n_dropped < n_lines")
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return cleaned.select(*[new[c].alias(c) if c in new else F.col("carried")[c].alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
