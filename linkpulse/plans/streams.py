@@ -24,7 +24,7 @@ from linkpulse.plans.params import REPLAY_START
 from linkpulse.schemas import LINK_STATS_STORE_SCHEMA, POSITION_COLUMNS, RAW_STORE_SCHEMA
 from linkpulse.sources.tables import read_table
 from linkpulse.sources.topic import TopicSink, TopicSource, landed_table_source, read_topic_stream
-from linkpulse.streaming import archive, ingest, live, replay
+from linkpulse.streaming import archive, ingest, live, replay, report
 from linkpulse.streaming.runner import current_version, replace_table, run_available
 
 
@@ -109,6 +109,15 @@ def ingest_link_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.groupBy("time", "link").agg(F.sum("vcount").alias("vcount"), merged_speed().alias("vspeed"))
 
 
+def live_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into both stores and keep the three traffic answers current; returns the last ones."""
+    configure(spark)
+    target = _ingest_target(spark, "live-report")
+    answers = work_dir(spark, "live-answers")
+    ingest.ingest_available(spark, _source(data_dir), target, on_stored=report.keep_answers(target.stats_store, answers))
+    return report.current_answers(spark, answers)
+
+
 def resume_ingest_after_restart(
     spark: SparkSession, data_dir: str, crash_after_raw: int = 0, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -220,7 +229,7 @@ def stuck_vehicle_alerts(spark: SparkSession, data_dir: str, min_seconds: int =
     5-second runs of them per vehicle and link.
     """
     decoded = decode_messages(_records(spark, data_dir))
-    slow = _append(spark, live.slow_instants(decoded), "slow_instants")
+    slow = _append(spark, live.slow_instants(decoded), "slow_instants").distinct()
     runs = road_metrics.consecutive_runs(slow, ["name", "link"])
     episodes = runs.groupBy("name", "link", "run_id").agg(
         F.min("time").alias("stuck_from"), F.max("time").alias("stuck_until"), F.count(F.lit(1)).alias("instants")
@@ -240,6 +249,20 @@ WITH {DECODED_MESSAGES_CTE}
 SELECT time, link, count(*) AS vcount, avg(speed) AS vspeed FROM decoded GROUP BY time, link
 """
 
+LIVE_TRAFFIC_REPORT_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+d AS (SELECT * FROM decoded WHERE time IS NOT NULL),
+l AS (SELECT time, link, count(*) AS vcount, avg(speed) AS vspeed FROM d GROUP BY time, link),
+p AS (SELECT name, link, max(position) AS far FROM d WHERE name IS NOT NULL GROUP BY name, link),
+v AS (SELECT name, coalesce(sum(CAST(far AS DOUBLE)), 0) + 1 AS total FROM p GROUP BY name)
+(SELECT 'least_busy_link' AS question, time, link AS subject, CAST(vcount AS DOUBLE) AS value
+ FROM l ORDER BY vcount, time, link NULLS LAST LIMIT 1)
+UNION ALL
+(SELECT 'fastest_link', time, link, vspeed FROM l ORDER BY vspeed DESC NULLS LAST, time, link NULLS LAST LIMIT 1)
+UNION ALL
+(SELECT 'longest_distance_vehicle', CAST(NULL AS TIMESTAMPTZ), name, total FROM v ORDER BY total DESC, name LIMIT 1)
+"""
+
 STREAM_MESSAGE_COUNT_SQL = "SELECT count(*) AS messages FROM position_messages"
 
 LAND_TOPIC_ARCHIVE_SQL = """
