@@ -107,12 +107,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files in a folder."""
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(jpath).getLength()
-
-
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller wrote in this run."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

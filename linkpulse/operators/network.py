@@ -3,20 +3,20 @@
 Shortest paths use min-plus path doubling on an arc table: each round joins
 the current best-known paths with themselves on the middle node, so after
 ``k`` rounds every shortest path of up to ``2**k`` links is known. Every
-round is a shuffle join and
-an aggregation; its result is checkpointed to the shared checkpoint folder so
-lineage stays short and a lost executor costs at most one round.
+round is a shuffle join and an aggregation; its result is stored in the shared
+work folder, so lineage stays short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkpulse.config import checkpoint_root
 from linkpulse.operators.trips import road_rows
+from linkpulse.sources.store import stored
+
 
 def _arcs(road_links: DataFrame, cost: F.Column) -> DataFrame:
     return road_links.select(F.col("from_node").alias("src"), F.col("to_node").alias("dst"), cost.alias("cost"))
@@ -31,8 +31,7 @@ def shortest_paths(arcs: DataFrame) -> DataFrame:
     of them; no per-round convergence test is needed.
     """
     best = arcs.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.min("cost").alias("cost"))
-    checkpoint_root(best.sparkSession)
-    best = best.checkpoint()
+    best = stored(best, "network")
     nodes = best.select(F.col("src").alias("node")).union(best.select(F.col("dst").alias("node"))).distinct().count()
     rounds = math.ceil(math.log2(nodes - 1)) if nodes > 2 else 0
     for _ in range(rounds):
@@ -40,7 +39,7 @@ def shortest_paths(arcs: DataFrame) -> DataFrame:
         longer = a.join(b, F.col("a.dst") == F.col("b.src")).where(F.col("a.src") != F.col("b.dst")).select(
             F.col("a.src").alias("src"), F.col("b.dst").alias("dst"), (F.col("a.cost") + F.col("b.cost")).alias("cost")
         )
-        best = best.unionByName(longer).groupBy("src", "dst").agg(F.min("cost").alias("cost")).checkpoint()
+        best = stored(best.unionByName(longer).groupBy("src", "dst").agg(F.min("cost").alias("cost")), "network")
     return best
 
 
@@ -52,22 +51,110 @@ def free_flow_shortest_paths(road_links: DataFrame) -> DataFrame:
     )
 
 
+def least_ancestors(nodes: DataFrame, arcs: DataFrame, steps: int = 2) -> DataFrame:
+    """(node, label): the least node that reaches each node over ``arcs`` (src, dst), the node itself included.
+
+    A node takes the least label of its neighbours and then that label's own
+    label, which reaches it too, so the number of steps stays far below the
+    length of the paths. No table of reachable pairs is built. The labels are
+    stored every ``steps`` steps until nothing changes.
+    """
+    labels, state = nodes.select("node", F.col("node").alias("label")), None
+    ahead = arcs.select(F.col("src").alias("node"), F.col("dst").alias("next"))
+    while True:
+        for _ in range(steps):
+            sent = labels.join(ahead, "node").select(F.col("next").alias("node"), "label")
+            near = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
+            jump = labels.select(F.col("node").alias("label"), F.col("label").alias("further"))
+            labels = near.join(jump, "label").select("node", F.least("label", "further").alias("label"))
+        labels = stored(labels, "network")
+        mark = labels.agg(F.sum(F.xxhash64("node", "label").cast("decimal(38,0)"))).first()
+        if mark == state:
+            return labels
+        state = mark
+
+
 def strongly_connected_components(road_links: DataFrame) -> DataFrame:
     """Per node: its component (the smallest node name in it) and the component's size.
 
-    Two nodes share a component when each reaches the other; reachability
-    comes from the shortest-path closure of the network.
+    Every node takes the smallest name that reaches it as its color. That node
+    and those of its color that lead back to it are a whole component. Found
+    components leave the network and the rest is colored again.
+    """
+    ends = road_links.select(F.col("from_node").alias("src"), F.col("to_node").alias("dst")).distinct()
+    left = stored(ends.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), "network")
+    found = left.select("node", F.col("node").alias("component")).limit(0)
+    while not left.isEmpty():
+        colors = least_ancestors(left, ends)
+        colored = ends.join(colors.toDF("src", "color"), "src").join(colors.toDF("dst", "other"), "dst").where("color = other")
+        # Turned round, the arcs of a color tell the least node that each one leads to.
+        leads = least_ancestors(left, colored.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).toDF("node", "component")
+        reached = stored(leads.join(colors, "node").where("component = label").select("node", "component"), "network")
+        found = found.unionByName(reached)
+        left = stored(left.join(reached, "node", "left_anti"), "network")
+        ends = stored(ends.join(left.toDF("src"), "src", "left_semi").join(left.toDF("dst"), "dst", "left_semi"), "network")
+    return found.withColumn("size", F.count("*").over(Window.partitionBy("component")))
+
+
+def costs_without_link(arcs: DataFrame, best: DataFrame, wanted: DataFrame, steps: int = 4) -> DataFrame:
+    """Least cost from ``src`` to every node whose best path may use the closed ``link``: (link, src, node, cost).
+
+    ``arcs`` has (link, src, dst, cost), ``best`` the least cost of every pair
+    with all links, nodes to themselves included, and ``wanted`` the pairs
+    (link, src). Other nodes keep their cost. From them the affected ones are
+    entered, and then searched step by step; those left out cannot be reached.
+    """
+    closed = wanted.join(arcs.select("link", F.col("src").alias("u"), F.col("dst").alias("v"), F.col("cost").alias("c")), "link")
+    to_link = best.select("src", F.col("dst").alias("u"), F.col("cost").alias("before"))
+    from_link = best.select(F.col("src").alias("v"), F.col("dst").alias("node"), F.col("cost").alias("after"))
+    usual = best.select("src", F.col("dst").alias("node"), "cost")
+    by_link = closed.join(to_link, ["src", "u"]).join(from_link, "v").join(usual, ["src", "node"])
+    # Sums in another order differ in the last digits; a node taken for affected without need is searched all the same.
+    over = F.col("before") + F.col("c") + F.col("after") <= F.col("cost") * (1 + 1e-9) + 1e-9
+    affected = stored(by_link.where(over).select("link", "src", "node").distinct(), "network")
+    into = arcs.select(F.col("link").alias("arc"), F.col("src").alias("from"), F.col("dst").alias("node"), F.col("cost").alias("step"))
+    entries = affected.join(into, "node").where("arc != link")
+    known = affected.withColumnRenamed("node", "from").withColumn("searched", F.lit(True))
+    entries = stored(entries.join(known, ["link", "src", "from"], "left"), "network")
+    outside = usual.withColumnRenamed("node", "from")
+    costs = entries.where("searched IS NULL").join(outside, ["src", "from"]).groupBy("link", "src", "node").agg(F.min(F.col("cost") + F.col("step")).alias("cost"))
+    within = entries.where("searched").select("link", "src", "from", "node", "step")
+    state = None
+    while True:
+        for _ in range(steps):
+            longer = costs.withColumnRenamed("node", "from").join(within, ["link", "src", "from"]).select("link", "src", "node", (F.col("cost") + F.col("step")).alias("cost"))
+            costs = costs.unionByName(longer).groupBy("link", "src", "node").agg(F.min("cost").alias("cost"))
+        costs = stored(costs, "network")
+        mark = costs.agg(F.count("*"), F.sum(F.xxhash64("link", "src", "node", "cost").cast("decimal(38,0)"))).first()
+        if mark == state:
+            return affected.join(costs, ["link", "src", "node"], "left")
+        state = mark
+
+
+def link_closure_impact(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
+    """Per used road link: vehicles on it, those stranded if it closes, and the extra seconds of the others.
+
+    A trip is a name with its origin and destination and counts with the size of
+    its platoon. Only trips whose best path may use the link are searched again.
     """
-    arcs = _arcs(road_links, F.lit(1.0))
-    reach = shortest_paths(arcs).select("src", "dst")
-    back = reach.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    mutual = reach.join(back, ["src", "dst"], "inner")
-    nodes = road_links.select(F.col("from_node").alias("node")).union(road_links.select(F.col("to_node").alias("node"))).distinct()
-    partners = mutual.groupBy("src").agg(F.min("dst").alias("least"), F.count(F.lit(1)).alias("n"))
-    return nodes.join(partners, nodes["node"] == partners["src"], "left").select(
-        "node",
-        F.least(F.col("node"), F.coalesce(F.col("least"), F.col("node"))).alias("component"),
-        (F.coalesce(F.col("n"), F.lit(0)) + 1).cast("bigint").alias("size"),
+    arcs = road_links.select("link", F.col("from_node").alias("src"), F.col("to_node").alias("dst"), (F.col("length") / F.col("free_flow_speed")).alias("cost"))
+    nodes = arcs.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    best = stored(shortest_paths(arcs.drop("link")).unionByName(nodes.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("cost"))), "network")
+    # A trip's links are at most those of the network.
+    trips = trajectories.groupBy("name", "orig", "dest").agg(F.max("dn").alias("size"), F.collect_set("link").alias("links"))
+    users = trips.select(F.explode("links").alias("link"), F.col("orig").alias("src"), F.col("dest").alias("node"), "size")
+    users = stored(users.join(road_links.select("link"), "link", "left_semi").groupBy("link", "src", "node").agg(F.sum("size").alias("size")), "network")
+    detours = costs_without_link(arcs, best, users.select("link", "src").distinct())
+    usual = best.select("src", F.col("dst").alias("node"), F.col("cost").alias("usual"))
+    again = detours.select("link", "src", "node", F.col("cost").alias("without"), F.lit(True).alias("affected"))
+    pairs = users.join(usual, ["src", "node"], "left").join(again, ["link", "src", "node"], "left")
+    at_home = F.col("src") == F.col("node")
+    stranded = ~at_home & (F.col("usual").isNull() | (F.col("affected").isNotNull() & F.col("without").isNull()))
+    extra = F.when(F.col("affected") & ~at_home & F.col("without").isNotNull(), F.col("size") * F.greatest(F.col("without") - F.col("usual"), F.lit(0.0)))
+    return pairs.groupBy("link").agg(
+        F.sum("size").cast("bigint").alias("vehicles"),
+        F.sum(F.when(stranded, F.col("size")).otherwise(0)).cast("bigint").alias("stranded_vehicles"),
+        F.round(F.coalesce(F.sum(extra), F.lit(0.0)), 3).alias("extra_seconds"),
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from linkpulse.config import checkpoint_root
 from linkpulse.operators.distance import vehicle_distance
+from linkpulse.operators.positions import is_road
 
 _DAY_SECONDS = 86_400
 
@@ -103,6 +104,30 @@ def od_flow_per_run(raw: DataFrame, gap: int = 300) -> DataFrame:
     return rows.groupBy("run_start", "origin", "destination").agg(F.countDistinct("name").alias("vehicles"))
 
 
+def compare_runs(raw: DataFrame, gap: int = 300) -> DataFrame:
+    """Vehicles and mean speed of each road link per run, beside those of the run before.
+
+    Rows that a restart stored again count once. A link seen in only one of two
+    runs has no vehicles and no speed in the other; the first run has none before.
+    """
+    runs = identify_runs(raw, gap)
+    rows = raw.where(is_road(F.col("link"))).drop("batch_id").distinct()
+    per_run = assign_runs(rows, runs).groupBy("run_id", "link").agg(
+        F.countDistinct("name").alias("vehicles"), F.avg("speed").alias("mean_speed")
+    )
+    # Each figure is its own run's and the next one's "previous".
+    now = F.struct(F.col("run_id").alias("run_id"), F.col("vehicles").alias("vehicles"), F.col("mean_speed").alias("mean_speed"), F.lit(0).cast("bigint").alias("pv"), F.lit(None).cast("double").alias("ps"))
+    later = F.struct((F.col("run_id") + 1).alias("run_id"), F.lit(0).cast("bigint").alias("vehicles"), F.lit(None).cast("double").alias("mean_speed"), F.col("vehicles").alias("pv"), F.col("mean_speed").alias("ps"))
+    both = per_run.select("link", F.inline(F.array(now, later))).groupBy("run_id", "link").agg(
+        F.max("vehicles").alias("vehicles"), F.max("mean_speed").alias("mean_speed"),
+        F.max("pv").alias("previous_vehicles"), F.max("ps").alias("previous_mean_speed"),
+    )
+    return both.join(runs.where("run_id > 1").select("run_id", "run_start"), "run_id").select(
+        "run_start", "link", "vehicles", "mean_speed", "previous_vehicles", "previous_mean_speed",
+        (F.col("mean_speed") - F.col("previous_mean_speed")).alias("speed_change"),
+    )
+
+
 # Reference SQL (DuckDB), gap 300 seconds.
 
 _RUNS = """
@@ -133,3 +158,15 @@ WITH {_RUNS}
 SELECT run_start, origin, destination, count(DISTINCT name) AS vehicles
 FROM rr WHERE name IS NOT NULL GROUP BY ALL
 """
+
+COMPARE_RUNS_SQL = f"""
+WITH {_RUNS},
+d AS (SELECT DISTINCT * EXCLUDE (batch_id) FROM rr WHERE link NOT IN ('trip_end', 'waiting_at_origin_node')),
+s AS (SELECT run_id, link, count(DISTINCT name) AS vehicles, avg(speed) AS mean_speed FROM d GROUP BY ALL),
+k AS (SELECT run_id, link FROM s UNION SELECT run_id + 1, link FROM s)
+SELECT r.run_start, k.link, coalesce(a.vehicles, 0) AS vehicles, a.mean_speed, coalesce(b.vehicles, 0) AS previous_vehicles,
+       b.mean_speed AS previous_mean_speed, a.mean_speed - b.mean_speed AS speed_change
+FROM k JOIN runs r ON r.run_id = k.run_id LEFT JOIN s a ON a.run_id = k.run_id AND a.link = k.link
+LEFT JOIN s b ON b.run_id = k.run_id - 1 AND b.link = k.link
+WHERE k.run_id > 1
+"""

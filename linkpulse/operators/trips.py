@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpulse.functions.timefmt import offset_to_time
-from linkpulse.operators.positions import is_road, is_trip_end, to_positions
+from linkpulse.operators.positions import is_road, is_trip_end, sample_ticks, tick_offset, to_positions
 
 
 def road_rows(trajectories: DataFrame) -> DataFrame:
@@ -195,6 +195,44 @@ def od_demand_measured(trajectories: DataFrame, start: dt.datetime | str, interv
     return first_seen_demand(first, interval)
 
 
+def planned_vs_measured_demand(schedule: DataFrame, trajectories: DataFrame, interval: int = 30) -> DataFrame:
+    """Planned and measured vehicles per origin-destination pair and interval of the run, and their difference.
+
+    A trip counts once, with the size of its platoon, where it first appears in
+    the replayed positions. Entries exported twice count once, and a side that
+    is missing is 0.
+    """
+    start = lambda seconds: (F.floor(seconds / interval) * interval).cast("int").alias("interval_start")
+    planned = schedule.dropDuplicates(["entry_id"]).select(
+        "origin", "destination", start(F.col("interval_start")), F.coalesce("planned_vehicles", F.lit(0.0)).alias("planned"), F.lit(0).cast("bigint").alias("measured")
+    )
+    trips = sample_ticks(trajectories).groupBy("name", "orig", "dest").agg(F.min(tick_offset(F.col("t"))).alias("first"), F.max("dn").alias("dn"))
+    measured = trips.select(
+        F.col("orig").alias("origin"), F.col("dest").alias("destination"), start(F.col("first")), F.lit(0.0).alias("planned"), F.col("dn").cast("bigint").alias("measured")
+    )
+    total = planned.unionByName(measured).groupBy("origin", "destination", "interval_start").agg(
+        F.sum("planned").alias("planned_vehicles"), F.sum("measured").alias("measured_vehicles")
+    )
+    return total.select(
+        "origin", "destination", "interval_start", (F.col("interval_start") + interval).alias("interval_end"), "planned_vehicles",
+        "measured_vehicles", F.round(F.col("measured_vehicles") - F.col("planned_vehicles"), 3).alias("difference"),
+    )
+
+
+def time_space_diagram(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
+    """Distance each vehicle has covered since entering the network, at every observation on a road.
+
+    It is the length of the stretches driven before plus the position on the
+    link. A link driven again after another one is a new stretch.
+    """
+    rows = trajectories.dropDuplicates(["idx"]).join(road_links.select("link", "length"), "link")
+    trip = Window.partitionBy("name").orderBy("t", "idx")
+    # On the first row of a stretch, the one before it is complete.
+    done = F.when(F.lag("link").over(trip) != F.col("link"), F.lag("length").over(trip)).otherwise(0.0)
+    before = F.sum("done").over(trip.rowsBetween(Window.unboundedPreceding, 0))
+    return rows.withColumn("done", done).select("idx", "name", "t", "link", (before + F.col("x")).alias("distance"))
+
+
 # Reference SQL (DuckDB). Replay start 2026-03-31 23:30:00 UTC.
 
 _ROAD = "link IS NOT NULL AND link NOT IN ('trip_end', 'waiting_at_origin_node')"
@@ -289,3 +327,22 @@ SELECT ws AS window_start, ws + INTERVAL 30 SECOND AS window_end, orig AS origin
        count(*) AS vehicles
 FROM b GROUP BY ws, orig, dest
 """
+
+PLANNED_VS_MEASURED_DEMAND_SQL = """
+WITH p AS (SELECT origin, destination, interval_start // 30 * 30 AS s, sum(coalesce(planned_vehicles, 0)) AS planned
+           FROM (SELECT DISTINCT ON (entry_id) * FROM demand_schedule) GROUP BY ALL),
+t AS (SELECT name, orig, dest, min(CAST(floor(t) AS INT)) AS o, max(dn) AS dn FROM trajectories
+      WHERE floor(t) >= 0 AND floor(t) < 3600 AND CAST(floor(t) AS INT) % 5 = 0 AND link IS DISTINCT FROM 'waiting_at_origin_node'
+      GROUP BY name, orig, dest),
+m AS (SELECT orig AS origin, dest AS destination, o // 30 * 30 AS s, sum(dn) AS measured FROM t GROUP BY ALL)
+SELECT coalesce(p.origin, m.origin) AS origin, coalesce(p.destination, m.destination) AS destination, coalesce(p.s, m.s) AS interval_start,
+       coalesce(p.s, m.s) + 30 AS interval_end, coalesce(planned, 0) AS planned_vehicles, CAST(coalesce(measured, 0) AS BIGINT) AS measured_vehicles,
+       round(coalesce(measured, 0) - coalesce(planned, 0), 3) AS difference
+FROM p FULL JOIN m ON p.origin IS NOT DISTINCT FROM m.origin AND p.destination IS NOT DISTINCT FROM m.destination AND p.s = m.s
+"""
+
+TIME_SPACE_DIAGRAM_SQL = """
+WITH r AS (SELECT i.*, length FROM (SELECT DISTINCT ON (idx) * FROM trajectories) i JOIN road_links USING (link)),
+s AS (SELECT *, CASE WHEN lag(link) OVER w <> link THEN lag(length) OVER w ELSE 0 END AS done FROM r WINDOW w AS (PARTITION BY name ORDER BY t, idx))
+SELECT idx, name, t, link, x + sum(done) OVER (PARTITION BY name ORDER BY t, idx ROWS UNBOUNDED PRECEDING) AS distance FROM s
+"""

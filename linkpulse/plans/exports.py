@@ -118,6 +118,18 @@ def trajectory_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.trajectory_quality(_trajectories(spark, data_dir))
 
 
+def planned_vs_measured_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The simulator's planned demand beside the demand measured from first appearances."""
+    configure(spark)
+    return trips.planned_vs_measured_demand(read_table(spark, data_dir, "demand_schedule"), read_table(spark, data_dir, "trajectories"))
+
+
+def time_space_diagram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance covered since entering the network at every observation on a road."""
+    configure(spark)
+    return trips.time_space_diagram(read_table(spark, data_dir, "trajectories"), read_table(spark, data_dir, "road_links"))
+
+
 def export_trajectories_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export as CSV with a header and return it read back with its types."""
     out = f"{work_dir(spark, 'export_csv')}/trajectories_csv"

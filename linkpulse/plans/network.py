@@ -40,3 +40,9 @@ def trip_travel_time_prediction(spark: SparkSession, data_dir: str) -> DataFrame
 def trip_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the remaining-time predictions fall from the actual times, per destination."""
     return prediction.prediction_error(trip_travel_time_prediction(spark, data_dir))
+
+
+def link_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What closing each road link would do to the vehicles that used it."""
+    links = _links(spark, data_dir)
+    return network.link_closure_impact(read_table(spark, data_dir, "trajectories"), links)

@@ -18,6 +18,7 @@ from linkpulse.operators.positions import with_event_date
 from linkpulse.plans.params import RUN_GAP_SECONDS
 from linkpulse.schemas import LINK_STATS_STORE_COLUMNS, POSITION_COLUMNS, RAW_STORE_COLUMNS
 from linkpulse.sources import store as store_io
+from linkpulse.sources.documents import DocumentStore, all_documents, publish_stores, store_from_environment
 from linkpulse.sources.tables import read_link_stats_store, read_raw_store, read_table
 
 
@@ -66,6 +67,28 @@ def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return road_metrics.congestion_episodes(_merged(spark, data_dir), _roads(spark, data_dir))
 
 
+def active_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road links where congestion starts, told from those held up by a queue ahead."""
+    return road_metrics.active_bottlenecks(_merged(spark, data_dir), _roads(spark, data_dir))
+
+
+def compare_runs(spark: SparkSession, data_dir: str, gap: int = RUN_GAP_SECONDS) -> DataFrame:
+    """Traffic on each road link per run beside the run before."""
+    return runs.compare_runs(_read(spark, data_dir, "raw_positions"), gap)
+
+
+def publish_to_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both stores as documents; returns the documents as the store holds them.
+
+    The environment names the store; without it the documents go to JSON files
+    in a new work folder.
+    """
+    files = DocumentStore("json", {"path": work_dir(configure(spark), "documents") + "/{collection}"})
+    store = store_from_environment(files)
+    publish_stores(_read(spark, data_dir, "raw_positions"), _read(spark, data_dir, "link_batch_stats"), store)
+    return all_documents(spark, store)
+
+
 def link_level_of_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level of service (A to F) of every road link per hour, from its speed relative to free flow."""
     return road_metrics.level_of_service(_merged(spark, data_dir), _roads(spark, data_dir))
@@ -251,6 +274,15 @@ def read_stores(spark: SparkSession, raw_store: str, stats_store: str) -> tuple[
     return read_raw_store(spark, raw_store), read_link_stats_store(spark, stats_store)
 
 
+PUBLISH_TO_DOCUMENT_STORE_SQL = """
+SELECT 'raw_data' AS collection, name, origin, destination, strftime(time AT TIME ZONE 'UTC', '%d/%m/%Y %H:%M:%S') AS time, link,
+       position, spacing, speed, CAST(NULL AS BIGINT) AS vcount, CAST(NULL AS DOUBLE) AS vspeed
+FROM raw_positions
+UNION ALL
+SELECT 'processed_data', NULL, NULL, NULL, strftime(time AT TIME ZONE 'UTC', '%d/%m/%Y %H:%M:%S'), link, NULL, NULL, NULL, vcount, vspeed
+FROM link_batch_stats
+"""
+
 # Reference SQL (DuckDB).
 
 LINK_INTERVAL_STATS_SQL = """

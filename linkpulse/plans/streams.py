@@ -18,10 +18,13 @@ from pyspark.sql import types as T
 
 from linkpulse.config import configure, has_data_files, path_exists, work_dir
 from linkpulse.functions.messages import DECODED_MESSAGES_CTE, decode_messages
+from linkpulse.functions.timefmt import parse_bound
 from linkpulse.operators import road_metrics, trips
 from linkpulse.operators.link_stats import merged_speed
-from linkpulse.plans.params import REPLAY_START
+from linkpulse.plans import questions
+from linkpulse.plans.params import RANGE_END, RANGE_START, REPLAY_START
 from linkpulse.schemas import LINK_STATS_STORE_SCHEMA, POSITION_COLUMNS, RAW_STORE_SCHEMA
+from linkpulse.sources.files import read_simulator_csv
 from linkpulse.sources.tables import read_table
 from linkpulse.sources.topic import TopicSink, TopicSource, landed_table_source, read_topic_stream
 from linkpulse.streaming import archive, ingest, live, replay, report
@@ -165,6 +168,25 @@ def replay_trajectories_to_topic(
     )
 
 
+def simulation_run_report(
+    spark: SparkSession, csv_path: str, run_start: str = REPLAY_START, start: str = RANGE_START, end: str = RANGE_END
+) -> DataFrame:
+    """From a simulator's CSV export to the three answers for a time range.
+
+    The run is published to a topic, ingested as a stream into both stores, and
+    the stores are asked. Bounds that cannot be read raise ``ValueError`` before
+    any work, and so does a question without an answer afterwards.
+    """
+    parse_bound(start), parse_bound(end)
+    base = work_dir(configure(spark), "simulation-run")
+    topic = TopicSink(topic="traffic.positions", path=f"{base}/topic")
+    replay.publish_run(read_simulator_csv(spark, csv_path), run_start, topic)
+    # The stores have the names that the range questions look for.
+    target = ingest.IngestTarget(f"{base}/raw_positions.parquet", f"{base}/link_batch_stats.parquet", f"{base}/checkpoint")
+    ingest.ingest_available(spark, TopicSource(path=topic.path), target)
+    return questions.traffic_report(spark, base, start, end)
+
+
 # Live statistics.
 
 def stream_message_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,6 +99,18 @@ LINK_STATS_STORE_SCHEMA = T.StructType(
 )
 LINK_STATS_STORE_COLUMNS = [f.name for f in LINK_STATS_STORE_SCHEMA.fields]
 
+# Planned demand: vehicles to leave an origin for a destination within an interval of the run.
+DEMAND_SCHEMA = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("origin", T.StringType()),
+        T.StructField("destination", T.StringType()),
+        T.StructField("interval_start", T.IntegerType()),
+        T.StructField("interval_end", T.IntegerType()),
+        T.StructField("planned_vehicles", T.DoubleType()),
+    ]
+)
+
 # Link values that are not roads: vehicles queued before entering the
 # network, and vehicles that have finished (position, spacing and speed -1).
 WAITING_LINK = "waiting_at_origin_node"

@@ -12,6 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkpulse.config import work_dir
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a new work folder and read it back.
+
+    Later steps start from the files, so lineage stays short, a lost executor
+    costs no recomputation, and joins are planned with the result's real size.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 STORE_PARTITIONS = ("event_date", "batch_id")
 
 

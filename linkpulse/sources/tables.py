@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from linkpulse.schemas import (
+    DEMAND_SCHEMA,
     LINK_STATS_STORE_SCHEMA,
     RAW_STORE_SCHEMA,
     ROAD_LINK_SCHEMA,
@@ -24,6 +25,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "position_messages": TOPIC_RECORD_SCHEMA,
     "raw_positions": RAW_STORE_SCHEMA,
     "link_batch_stats": LINK_STATS_STORE_SCHEMA,
+    "demand_schedule": DEMAND_SCHEMA,
 }
 
 

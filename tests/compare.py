@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("trajectories", "road_links", "position_messages", "raw_positions", "link_batch_stats")
+TABLES = ("trajectories", "road_links", "position_messages", "raw_positions", "link_batch_stats", "demand_schedule")
 
 
 def data_dir(scale: str = "sf0.001") -> str:

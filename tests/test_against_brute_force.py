@@ -125,3 +125,57 @@ def test_observed_shortest_paths(spark, data_root):
         arcs.append((r["from_node"], r["to_node"], cost))
     expected = [(a, b, c) for (a, b), c in dijkstra_all(arcs).items() if a.startswith("G") and b.startswith("G")]
     assert_rows(network.observed_shortest_paths(spark, path), expected, digits=6)
+
+
+def closures(links, trajectories):
+    """{link: (vehicles, stranded, extra seconds)} by a search of the whole network without each link."""
+    arcs = {r["link"]: (r["from_node"], r["to_node"], r["length"] / r["free_flow_speed"]) for r in links}
+    trips, uses = defaultdict(int), defaultdict(set)
+    for r in trajectories:
+        trip = (r["name"], r["orig"], r["dest"])
+        trips[trip] = max(trips[trip], r["dn"])
+        uses[r["link"]].add(trip)
+    usual = dijkstra_all(list(arcs.values()))
+    out = []
+    for link in arcs.keys() & uses.keys():
+        without = dijkstra_all([a for k, a in arcs.items() if k != link])
+        stranded = extra = 0
+        for trip in uses[link]:
+            _, a, b = trip
+            if a != b and (a, b) not in without:
+                stranded += trips[trip]
+            elif a != b:
+                extra += trips[trip] * (without[a, b] - usual[a, b])
+        out.append((link, sum(trips[t] for t in uses[link]), stranded, round(extra, 3)))
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_link_closure_impact(spark, data_root, folder):
+    path = folder_path(data_root, folder)
+    expected = closures(brute.rows(path, "road_links"), brute.rows(path, "trajectories"))
+    assert any(r[3] > 0 for r in expected)
+    assert_rows(network.link_closure_impact(spark, path), expected, digits=2)
+
+
+ROAD_LINKS = "link string, from_node string, to_node string, length double, free_flow_speed double, jam_density double, lanes int, signal_group int"
+
+
+def test_closures_and_components_of_a_random_network(spark):
+    import random
+
+    from linkpulse.operators.network import link_closure_impact, strongly_connected_components
+    from linkpulse.schemas import TRAJECTORY_SCHEMA
+
+    rng = random.Random(2)
+    nodes = [f"N{i}" for i in range(14)]
+    # Made up: a sparse network with dead ends, parallel links and equal costs; trips to and from an unknown node.
+    links = [(f"L{i}", *rng.sample(nodes, 2), 100.0 * rng.randint(1, 3), 10.0, 0.2, 1, 0) for i in range(26)]
+    trips = [(i, str(i % 30), rng.randint(1, 5), rng.choice([*nodes, "X"]), rng.choice(nodes), 0.0, rng.choice(links)[0], 0.0, 0.0, 0.0) for i in range(120)]
+    roads, rows = spark.createDataFrame(links, ROAD_LINKS), spark.createDataFrame(trips, TRAJECTORY_SCHEMA)
+    as_dicts = lambda df: [r.asDict() for r in df.collect()]
+    assert_rows(link_closure_impact(rows, roads), closures(as_dicts(roads), as_dicts(rows)), digits=2)
+    reach = dijkstra_all([(a, b, 1.0) for _, a, b, *_ in links])
+    used = {n for _, a, b, *_ in links for n in (a, b)}
+    groups = {n: sorted(m for m in used if m == n or ((n, m) in reach and (m, n) in reach)) for n in used}
+    assert_rows(strongly_connected_components(roads), [(n, g[0], len(g)) for n, g in groups.items()])

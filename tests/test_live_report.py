@@ -93,3 +93,8 @@ def test_archive_state_holds_ranges(spark, scratch, topic):
     records = spark.read.parquet(topic.path)
     assert spark.read.parquet(f"{scratch}/archive").count() == records.select("topic", "partition", "offset").distinct().count()
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == records.select("topic", "partition").distinct().count()
+
+
+def test_unreadable_bounds_stop_a_report_before_any_work(spark):
+    with pytest.raises(ValueError):
+        streams.simulation_run_report(spark, "no such file", start="2026-04-01 00:00:00")
