@@ -172,7 +172,9 @@ class LanguageModels:
         windows = np.lib.stride_tricks.sliding_window_view(codes, ORDER)
         # Windows that reach from one word into the next are skipped.
         windows = windows[np.arange(sizes.sum()) + np.repeat((ORDER - 1) * np.arange(len(words)), sizes)]
-        return np.stack([np.add.reduceat(-np.log(m.chances(windows)), starts) for m in self.models] + [sizes], axis=1)
+        _, first, same = np.unique(hashed(windows), return_index=True, return_inverse=True)
+        nats = [-np.log(m.chances(windows[first])) for m in self.models]
+        return np.stack([np.add.reduceat(n[same], starts) for n in nats] + [sizes], axis=1)
 
     def text_costs(self, texts: list[list[str]]) -> list:
         """The summed word costs of each text given as words; None for one without words."""
@@ -180,7 +182,7 @@ class LanguageModels:
 
         if self.costs is None or len(self.rows) > CACHED_WORDS:
             self.rows, self.costs = {}, np.zeros((1024, len(self.names) + 1))
-        new = list({w for t in texts for w in t} - self.rows.keys())
+        new = list(set().union(*texts) - self.rows.keys())
         if new:
             first = len(self.rows)
             if first + len(new) > len(self.costs):
@@ -252,6 +254,7 @@ def identify_languages(
     )
     scored = store(score_languages(docs, fit_languages(docs, entries)), "languages")
     learned = scored.where("found = lang").groupBy("found").agg(F.percentile_approx("nats", usual, 10_000).alias("most"))
-    return scored.join(learned, "found", "left").select(
+    # One row for each language that the driver has a model of.
+    return scored.join(F.broadcast(learned), "found", "left").select(
         F.col("id").alias(id_col), "held_out", F.col("found").alias("lang_pred"), "score", F.coalesce(F.col("nats") <= F.col("most"), F.lit(False)).alias("accepted")
     )
