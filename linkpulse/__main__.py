@@ -9,7 +9,8 @@ The job is ``<module>.<function>`` from ``linkpulse.plans``; every job takes
 the session and the data folder and returns a DataFrame, and ``--set`` gives
 its other parameters. ``import_csv`` turns the simulator's CSV into the
 trajectory table. ``ingest`` reads a topic until it is stopped and keeps both
-stores and its checkpoint in the output folder. The session is the one
+stores, the current answers to the three traffic questions and its checkpoint
+in the output folder. The session is the one
 ``spark-submit`` (or the environment) provides.
 """
 
@@ -26,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linkpulse.sources.files import read_simulator_csv
 from linkpulse.sources.topic import topic_at
 from linkpulse.streaming.ingest import IngestTarget, start_ingest
+from linkpulse.streaming.report import keep_answers
 
 MODULES = ("questions", "exports", "stores", "network", "streams")
 
@@ -57,9 +59,10 @@ def import_csv(spark: SparkSession, source: str, output: str) -> None:
 
 
 def ingest(spark: SparkSession, source: str, output: str, processing_time: str = "5 seconds") -> StreamingQuery:
-    """Start reading a topic into the two stores under ``output``."""
+    """Start reading a topic into the two stores under ``output``, with the answers beside them."""
     target = IngestTarget(f"{output}/raw_positions.parquet", f"{output}/link_batch_stats.parquet", f"{output}/checkpoint")
-    return start_ingest(spark, topic_at(source), target, processing_time=processing_time)
+    answers = keep_answers(target.stats_store, f"{output}/report")
+    return start_ingest(spark, topic_at(source), target, processing_time=processing_time, on_stored=answers)
 
 
 def main(arguments: list[str] | None = None) -> None:
