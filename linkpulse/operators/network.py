@@ -14,6 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkpulse.operators.positions import is_trip_end
 from linkpulse.operators.trips import road_rows
 from linkpulse.sources.store import stored
 
@@ -158,6 +159,31 @@ def link_closure_impact(trajectories: DataFrame, road_links: DataFrame) -> DataF
     )
 
 
+def delay_by_cause(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
+    """Vehicle seconds per origin and destination: all travel, its free-flow part, and what waiting, detours and congestion add.
+
+    Counted are trips that drove on a road and ended, between nodes joined by a
+    path. A platoon counts with its size.
+    """
+    cost = F.col("length") / F.col("free_flow_speed")
+    rows = trajectories.join(road_links.select("link", cost.alias("cost")), "link", "left").withColumn("road", F.col("cost").isNotNull())
+    order = Window.partitionBy("name", "orig", "dest", "road").orderBy("t", "idx")
+    again = F.lag("link").over(order) == F.col("link")
+    trips = rows.withColumn("driven", F.when(F.coalesce(again, F.lit(False)), 0.0).otherwise(F.col("cost"))).groupBy("name", "orig", "dest").agg(
+        F.max("dn").alias("size"), F.min("t").alias("start"), F.min(F.when(F.col("road"), F.col("t"))).alias("entry"),
+        F.min(F.when(is_trip_end(F.col("link")), F.col("t"))).alias("arrival"), F.sum(F.when(F.col("road"), F.col("driven"))).alias("driven"),
+    ).where("entry IS NOT NULL AND arrival IS NOT NULL")
+    arcs = _arcs(road_links, cost)
+    home = arcs.select(F.explode(F.array("src", "dst")).alias("src")).distinct().select("src", F.col("src").alias("dst"), F.lit(0.0).alias("cost"))
+    best = shortest_paths(arcs).unionByName(home).toDF("orig", "dest", "best")
+    total = lambda seconds, name: F.round(F.sum(F.col("size") * seconds), 3).alias(name)
+    c = F.col
+    return trips.join(best, ["orig", "dest"]).groupBy("orig", "dest").agg(
+        F.sum("size").cast("bigint").alias("vehicles"), total(c("arrival") - c("start"), "travel"), total(c("best"), "free_flow"),
+        total(c("entry") - c("start"), "waiting"), total(c("driven") - c("best"), "detour"), total(c("arrival") - c("entry") - c("driven"), "congestion"),
+    )
+
+
 def observed_link_costs(trajectories: DataFrame, road_links: DataFrame, margin_seconds: float = 5.0) -> DataFrame:
     """Per road link: the mean over vehicles of their time on it plus ``margin_seconds``.
 
@@ -229,3 +255,19 @@ SELECT n.node, least(n.node, coalesce(min(m.dst), n.node)) AS component, count(m
 FROM nodes n LEFT JOIN mutual m ON m.src = n.node
 GROUP BY n.node
 """
+
+DELAY_BY_CAUSE_SQL = f"""
+WITH RECURSIVE
+arcs AS (SELECT from_node AS src, to_node AS dst, length / free_flow_speed AS cost FROM road_links),
+{_RELAX},
+best AS (SELECT src, dst, cost FROM paths UNION ALL
+         SELECT n, n, 0 FROM (SELECT from_node AS n FROM road_links UNION SELECT to_node FROM road_links)),
+r AS (SELECT t.*, length / free_flow_speed AS c, lag(link) OVER (PARTITION BY name, orig, dest ORDER BY t, idx) AS before
+      FROM trajectories t JOIN road_links USING (link)),
+d AS (SELECT name, orig, dest, min(t) AS entry, coalesce(sum(c) FILTER (before IS DISTINCT FROM link), 0) AS driven FROM r GROUP BY ALL),
+a AS (SELECT name, orig, dest, max(dn) AS size, min(t) AS start, min(t) FILTER (link = 'trip_end') AS arrival FROM trajectories GROUP BY ALL)
+SELECT a.orig, a.dest, CAST(sum(size) AS BIGINT) AS vehicles, round(sum(size * (arrival - start)), 3) AS travel, round(sum(size * cost), 3) AS free_flow,
+       round(sum(size * (entry - start)), 3) AS waiting, round(sum(size * (driven - cost)), 3) AS detour,
+       round(sum(size * (arrival - entry - driven)), 3) AS congestion
+FROM a JOIN d USING (name, orig, dest) JOIN best ON best.src = a.orig AND best.dst = a.dest WHERE arrival IS NOT NULL GROUP BY a.orig, a.dest
+"""

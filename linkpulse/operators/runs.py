@@ -104,6 +104,32 @@ def od_flow_per_run(raw: DataFrame, gap: int = 300) -> DataFrame:
     return rows.groupBy("run_start", "origin", "destination").agg(F.countDistinct("name").alias("vehicles"))
 
 
+def link_traffic_per_run(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """Distinct vehicles and mean speed of each road link per run; rows that a restart stored again count once."""
+    rows = raw.where(is_road(F.col("link"))).drop("batch_id").distinct()
+    return assign_runs(rows, runs).groupBy("run_id", "link").agg(F.countDistinct("name").alias("vehicles"), F.avg("speed").alias("mean_speed"))
+
+
+def run_to_run_variation(raw: DataFrame, gap: int = 300) -> DataFrame:
+    """Mean vehicles and speed of each road link over all runs, with the standard errors of these means.
+
+    A run without a row on the link counts as one with no vehicles and has no
+    speed. An error needs two runs.
+    """
+    runs = identify_runs(raw, gap)
+    n = runs.select(F.count("*")).scalar()
+    sums = link_traffic_per_run(raw, runs).groupBy("link").agg(
+        F.sum("vehicles").alias("total"), F.sum(F.col("vehicles") * F.col("vehicles")).alias("squares"), F.count("mean_speed").alias("speed_runs"),
+        F.avg("mean_speed").alias("mean_speed"), F.stddev_samp("mean_speed").alias("deviation"),
+    ).withColumn("runs", n)
+    spread = F.sqrt(F.greatest(F.col("squares") - F.col("total") * F.col("total") / F.col("runs"), F.lit(0.0)) / (F.col("runs") - 1))
+    return sums.select(
+        "link", "runs", (F.col("total") / F.col("runs")).alias("mean_vehicles"),
+        F.when(F.col("runs") > 1, F.round(spread / F.sqrt("runs"), 3)).alias("vehicles_error"), "speed_runs", "mean_speed",
+        F.when(F.col("speed_runs") > 1, F.round(F.col("deviation") / F.sqrt("speed_runs"), 3)).alias("speed_error"),
+    )
+
+
 def compare_runs(raw: DataFrame, gap: int = 300) -> DataFrame:
     """Vehicles and mean speed of each road link per run, beside those of the run before.
 
@@ -111,10 +137,7 @@ def compare_runs(raw: DataFrame, gap: int = 300) -> DataFrame:
     runs has no vehicles and no speed in the other; the first run has none before.
     """
     runs = identify_runs(raw, gap)
-    rows = raw.where(is_road(F.col("link"))).drop("batch_id").distinct()
-    per_run = assign_runs(rows, runs).groupBy("run_id", "link").agg(
-        F.countDistinct("name").alias("vehicles"), F.avg("speed").alias("mean_speed")
-    )
+    per_run = link_traffic_per_run(raw, runs)
     # Each figure is its own run's and the next one's "previous".
     now = F.struct(F.col("run_id").alias("run_id"), F.col("vehicles").alias("vehicles"), F.col("mean_speed").alias("mean_speed"), F.lit(0).cast("bigint").alias("pv"), F.lit(None).cast("double").alias("ps"))
     later = F.struct((F.col("run_id") + 1).alias("run_id"), F.lit(0).cast("bigint").alias("vehicles"), F.lit(None).cast("double").alias("mean_speed"), F.col("vehicles").alias("pv"), F.col("mean_speed").alias("ps"))
@@ -170,3 +193,14 @@ FROM k JOIN runs r ON r.run_id = k.run_id LEFT JOIN s a ON a.run_id = k.run_id A
 LEFT JOIN s b ON b.run_id = k.run_id - 1 AND b.link = k.link
 WHERE k.run_id > 1
 """
+
+RUN_TO_RUN_VARIATION_SQL = f"""
+WITH {_RUNS},
+d AS (SELECT DISTINCT * EXCLUDE (batch_id) FROM rr WHERE link NOT IN ('trip_end', 'waiting_at_origin_node')),
+s AS (SELECT run_id, link, count(DISTINCT name) AS vehicles, avg(speed) AS mean_speed FROM d GROUP BY ALL),
+f AS (SELECT l.link, coalesce(s.vehicles, 0) AS vehicles, s.mean_speed
+      FROM (SELECT DISTINCT link FROM s) l CROSS JOIN runs r LEFT JOIN s ON s.link = l.link AND s.run_id = r.run_id)
+SELECT link, count(*) AS runs, avg(vehicles) AS mean_vehicles, round(stddev_samp(vehicles) / sqrt(count(*)), 3) AS vehicles_error,
+       count(mean_speed) AS speed_runs, avg(mean_speed) AS mean_speed, round(stddev_samp(mean_speed) / sqrt(count(mean_speed)), 3) AS speed_error
+FROM f GROUP BY link
+"""

@@ -130,6 +130,16 @@ def time_space_diagram(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.time_space_diagram(read_table(spark, data_dir, "trajectories"), read_table(spark, data_dir, "road_links"))
 
 
+def network_fundamental_diagram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density, speed and flow of the whole road network per five minutes."""
+    return road_metrics.fundamental_diagram(_trajectories(spark, data_dir), read_table(spark, data_dir, "road_links"))
+
+
+def signal_green_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green time of each signal group at each intersection, from the traffic that arrived."""
+    return road_metrics.signal_green_splits(_trajectories(spark, data_dir), read_table(spark, data_dir, "road_links"))
+
+
 def export_trajectories_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export as CSV with a header and return it read back with its types."""
     out = f"{work_dir(spark, 'export_csv')}/trajectories_csv"

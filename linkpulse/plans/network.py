@@ -46,3 +46,9 @@ def link_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What closing each road link would do to the vehicles that used it."""
     links = _links(spark, data_dir)
     return network.link_closure_impact(read_table(spark, data_dir, "trajectories"), links)
+
+
+def delay_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time lost between each origin and destination, split into waiting, detours and congestion."""
+    links = _links(spark, data_dir)
+    return network.delay_by_cause(read_table(spark, data_dir, "trajectories"), links)

@@ -77,6 +77,11 @@ def compare_runs(spark: SparkSession, data_dir: str, gap: int = RUN_GAP_SECONDS)
     return runs.compare_runs(_read(spark, data_dir, "raw_positions"), gap)
 
 
+def run_to_run_variation(spark: SparkSession, data_dir: str, gap: int = RUN_GAP_SECONDS) -> DataFrame:
+    """How much the traffic on each road link varies between runs by chance."""
+    return runs.run_to_run_variation(_read(spark, data_dir, "raw_positions"), gap)
+
+
 def publish_to_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both stores as documents; returns the documents as the store holds them.
 
