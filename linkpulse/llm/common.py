@@ -52,8 +52,3 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def ascii_lower(text: str) -> str:
-    """Lower-case A-Z and leave every other letter as it is."""
-    return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
