@@ -58,11 +58,6 @@ def with_link_attributes(df: DataFrame, road_links: DataFrame) -> DataFrame:
     )
 
 
-def on_road_links(df: DataFrame, road_links: DataFrame, attributes: tuple[str, ...] = ()) -> DataFrame:
-    """Rows whose link equals a road link exactly, with chosen attributes attached."""
-    return df.join(road_links.select("link", *attributes), "link", "inner").select(*df.columns, *attributes)
-
-
 # Reference SQL (DuckDB) over the tables registered as views of their names.
 
 MERGED_LINK_STATS_CTE = """

@@ -154,12 +154,6 @@ def export_trajectories_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_json(spark, out, TRAJECTORY_SCHEMA).select(*TRAJECTORY_SCHEMA.fieldNames())
 
 
-def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a trajectory CSV export (as written by the simulator tooling) with fixed types."""
-    return files.read_csv(spark, path, TRAJECTORY_SCHEMA)
-
-
-
 # Reference SQL (DuckDB). Exports read back equal the table; the backfill
 # equals the replayed rows of the export (start 2026-03-31 23:30:00 UTC).
 

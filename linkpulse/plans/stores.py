@@ -273,12 +273,6 @@ def late_message_report(spark: SparkSession, data_dir: str, lateness_seconds: in
     return topic_audit.late_messages(_read(spark, data_dir, "position_messages"), lateness_seconds)
 
 
-def read_stores(spark: SparkSession, raw_store: str, stats_store: str) -> tuple[DataFrame, DataFrame]:
-    """Both stores of one ingest, for ad-hoc analysis."""
-    configure(spark)
-    return read_raw_store(spark, raw_store), read_link_stats_store(spark, stats_store)
-
-
 PUBLISH_TO_DOCUMENT_STORE_SQL = """
 SELECT 'raw_data' AS collection, name, origin, destination, strftime(time AT TIME ZONE 'UTC', '%d/%m/%Y %H:%M:%S') AS time, link,
        position, spacing, speed, CAST(NULL AS BIGINT) AS vcount, CAST(NULL AS DOUBLE) AS vspeed

@@ -58,16 +58,6 @@ def read_trajectories(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, TRAJECTORY_SCHEMA)
 
 
-def read_road_links(spark: SparkSession, path: str) -> DataFrame:
-    """The road-link dimension."""
-    return read_parquet(spark, path, ROAD_LINK_SCHEMA)
-
-
-def read_topic_records(spark: SparkSession, path: str) -> DataFrame:
-    """Landed topic records (batch)."""
-    return read_parquet(spark, path, TOPIC_RECORD_SCHEMA)
-
-
 def read_raw_store(spark: SparkSession, path: str) -> DataFrame:
     """The raw positions store (a file or a partitioned folder)."""
     return read_parquet(spark, path, RAW_STORE_SCHEMA)
