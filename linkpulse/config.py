@@ -84,8 +84,8 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds at least one non-hidden file at any depth."""
+def has_data_files(spark: SparkSession, path: str, besides: str | None = None) -> bool:
+    """Whether a folder holds a non-hidden file at any depth, not counting those in folders named ``besides``."""
     jvm = spark.sparkContext._jvm
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -94,8 +94,8 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
         return False
     files = fs.listFiles(jpath, True)
     while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        file = files.next().getPath()
+        if not file.getName().startswith(("_", ".")) and file.getParent().getName() != besides:
             return True
     return False
 

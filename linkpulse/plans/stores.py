@@ -19,6 +19,7 @@ from linkpulse.plans.params import RUN_GAP_SECONDS
 from linkpulse.schemas import LINK_STATS_STORE_COLUMNS, POSITION_COLUMNS, RAW_STORE_COLUMNS
 from linkpulse.sources import store as store_io
 from linkpulse.sources.documents import DocumentStore, all_documents, publish_stores, store_from_environment
+from linkpulse.sources.history import import_history
 from linkpulse.sources.tables import read_link_stats_store, read_raw_store, read_table
 
 
@@ -94,6 +95,20 @@ def publish_to_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_documents(spark, store)
 
 
+def import_document_store(spark: SparkSession, documents: str) -> DataFrame:
+    """Take over the observations of a document store into new stores; returns the rows of both.
+
+    ``documents`` is a folder of JSON documents with a subfolder per
+    collection. It is read unless the environment names another store.
+    """
+    base = work_dir(configure(spark), "imported")
+    source = store_from_environment(DocumentStore("json", {"path": documents.rstrip("/") + "/{collection}"}))
+    import_history(spark, source, f"{base}/raw_positions", f"{base}/link_batch_stats")
+    raw = read_raw_store(spark, f"{base}/raw_positions").select(F.lit("raw").alias("store"), *POSITION_COLUMNS)
+    stats = read_link_stats_store(spark, f"{base}/link_batch_stats").select(F.lit("stats").alias("store"), "time", "link", "vcount", "vspeed")
+    return raw.unionByName(stats, allowMissingColumns=True)
+
+
 def link_level_of_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level of service (A to F) of every road link per hour, from its speed relative to free flow."""
     return road_metrics.level_of_service(_merged(spark, data_dir), _roads(spark, data_dir))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkpulse.config import configure, has_data_files, path_exists, work_dir
-from linkpulse.functions.messages import DECODED_MESSAGES_CTE, decode_messages
+from linkpulse.functions.messages import DECODED_MESSAGES_CTE, decode_messages, decode_payload
 from linkpulse.functions.timefmt import parse_bound
 from linkpulse.operators import road_metrics, trips
 from linkpulse.operators.link_stats import merged_speed
@@ -27,7 +27,7 @@ from linkpulse.schemas import LINK_STATS_STORE_SCHEMA, POSITION_COLUMNS, RAW_STO
 from linkpulse.sources.files import read_simulator_csv
 from linkpulse.sources.tables import read_table
 from linkpulse.sources.topic import TopicSink, TopicSource, landed_table_source, read_topic_stream
-from linkpulse.streaming import archive, ingest, live, replay, report
+from linkpulse.streaming import archive, clean, ingest, live, replay, report
 from linkpulse.streaming.runner import current_version, replace_table, run_available
 
 
@@ -141,6 +141,20 @@ def land_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, f"{base}/archive", schema).select(*archive.ARCHIVE_COLUMNS)
 
 
+def publish_clean_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the topic into a clean topic with mended links and one of rejected messages; returns the messages of both."""
+    base = work_dir(configure(spark), "clean-topic")
+    topics = TopicSink(path=f"{base}/topics")
+    run_available(clean.clean_topic(spark, _source(data_dir), read_table(spark, data_dir, "road_links"), topics, f"{base}/checkpoint"))
+    is_clean = F.col("topic") == clean.CLEAN_TOPIC
+    messages = _stored(spark, topics.path, T.StructType.fromDDL("value binary, topic string"))
+    return messages.withColumn("m", F.when(is_clean, decode_payload(F.col("value")))).select(
+        F.when(is_clean, "clean").otherwise("rejected").alias("outlet"),
+        *[F.col(f"m.{c}").alias(c) for c in POSITION_COLUMNS],
+        F.when(~is_clean, F.col("value")).alias("original"),
+    )
+
+
 def replay_trajectories_to_topic(
     spark: SparkSession, data_dir: str, start: str = REPLAY_START, ticks_per_batch: int = 60, step_seconds: float = 0.0
 ) -> DataFrame:
@@ -340,3 +354,19 @@ r AS (SELECT *, sum(nw) OVER (PARTITION BY name, link ORDER BY time ROWS UNBOUND
 SELECT name, link, min(time) AS stuck_from, max(time) AS stuck_until, count(*) AS instants
 FROM r GROUP BY name, link, rid HAVING max(time) - min(time) >= INTERVAL 60 SECOND
 """
+
+_FOLDED = "trim(translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' ')"
+
+PUBLISH_CLEAN_TOPIC_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+known AS (SELECT link FROM road_links UNION SELECT unnest(['trip_end', 'waiting_at_origin_node'])),
+spellings AS (SELECT {_FOLDED.format("link")} AS folded, min(link) AS smallest FROM known GROUP BY 1),
+mended AS (SELECT d.* REPLACE (coalesce(k.link, s.smallest) AS link)
+           FROM decoded d LEFT JOIN known k ON d.link = k.link LEFT JOIN spellings s ON {_FOLDED.format("d.link")} = s.folded)
+SELECT 'clean' AS outlet, name, origin, destination, strftime(time AT TIME ZONE 'UTC', '%d/%m/%Y %H:%M:%S') AS time, link,
+       position, spacing, speed, CAST(NULL AS BLOB) AS original
+FROM mended WHERE name IS NOT NULL AND time IS NOT NULL AND link IS NOT NULL
+UNION ALL
+SELECT 'rejected', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, value
+FROM mended WHERE name IS NULL OR time IS NULL OR link IS NULL
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linkpulse.config import work_dir
 
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result to a new work folder and read it back.
 
@@ -26,7 +27,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 STORE_PARTITIONS = ("event_date", "batch_id")
-
+# Batch id of observations taken over from elsewhere; micro-batches count from 0.
+HISTORY_BATCH = -1
 
 # Rows per output file for bulk rewrites: about 128 to 256 MB of Parquet for
 # the narrow telemetry rows.

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from linkpulse.config import is_file
 from linkpulse.schemas import TOPIC_RECORD_SCHEMA
@@ -118,3 +119,16 @@ def publish(messages: DataFrame, sink: TopicSink) -> None:
         *extra,
     )
     records.write.mode("append").parquet(sink.path)
+
+
+def stream_to_topics(messages: DataFrame, sink: TopicSink, checkpoint: str) -> DataStreamWriter:
+    """A stream, yet to be started, that sends each row's ``value`` to the ``topic`` it names.
+
+    A restart goes on from the checkpoint. Files of a folder then hold every
+    message once (read the folder as a whole, it has one subfolder per topic);
+    Kafka may get the messages of an interrupted micro-batch twice.
+    """
+    writer = messages.writeStream.option("checkpointLocation", checkpoint)
+    if sink.kafka_options:
+        return writer.format("kafka").options(**sink.kafka_options)
+    return writer.format("parquet").partitionBy("topic").option("path", sink.path)
