@@ -17,16 +17,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.llm.common import map_columns, store
 from linkpulse.llm.components import connected_components, rough_groups
 from linkpulse.llm.seen_twice import contains, seen_twice
 
-# Documents that one comparison holds, and those compared with them.
-GROUP_BLOCK = 512
-GUEST_BLOCK = 4096
+# Documents that one comparison holds and those compared with them, and the shingles of each side.
+GROUP_BLOCK, GROUP_SHINGLES = 512, 1 << 20
+GUEST_BLOCK, GUEST_SHINGLES = 4096, 1 << 23
 
 
 @dataclass(frozen=True)
@@ -142,14 +142,14 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def crowds(members: DataFrame) -> DataFrame:
-    """(id, crowd): documents around the same much-shared key have the same crowd.
+    """(id, crowd, n): documents around the same much-shared key have the same crowd.
 
     Every document takes its most shared key, and then the most shared one that
     anybody under its keys has taken.
     """
     own = members.groupBy("id").agg(F.max(F.struct("c", "key")).alias("crowd"))
     around = members.join(own, "id").groupBy("key").agg(F.max("crowd").alias("crowd"))
-    return members.join(around, "key").groupBy("id").agg(F.max("crowd")["key"].alias("crowd"))
+    return members.join(around, "key").groupBy("id").agg(F.max("crowd")["key"].alias("crowd"), F.max("n").alias("n"))
 
 
 def links_between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -160,19 +160,20 @@ def links_between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame,
     so many small groups under one key cost no row for each pair of them. A task
     returns only links that join groups it has not joined yet.
     """
-    inside = crowds(members).join(groups, "id", "left").select("id", "crowd", F.coalesce("component", "id").alias("component"))
+    inside = crowds(members).join(groups, "id", "left").select("id", "crowd", "n", F.coalesce("component", "id").alias("component"))
     sizes = inside.groupBy("component").agg(F.count("*").alias("size"))
-    inside = store(inside.join(sizes, "component").select("id", "crowd", F.struct("size", "component").alias("rank")), "groups")
-    grouped = members.join(inside, "id")
+    inside = store(inside.join(sizes, "component").select("id", "crowd", "n", F.struct("size", "component").alias("rank")), "groups")
+    grouped = members.join(inside.drop("n"), "id")
     # Bounds over a crowd's members under a key: no member can be similar unless both hold.
     ahead = grouped.groupBy("key", F.col("crowd").alias("other")).agg(
         F.max((100 + percent) * F.col("s") - percent * F.col("n")).alias("most"), F.min("n").alias("least"), F.max("rank").alias("top")
     )
     hopeful = (F.col("top") > F.col("rank")) & (F.col("most") >= percent * F.col("n")) & similar(F.col("s"), F.col("n"), F.col("least"), percent)
-    visits = store(grouped.join(ahead, "key").where(hopeful).select("id", F.col("other").alias("crowd"), F.col("rank.component").alias("component")).distinct(), "visits")
+    visits = store(grouped.join(ahead, "key").where(hopeful).select("id", F.col("other").alias("crowd"), "n", F.col("rank.component").alias("component")).distinct(), "visits")
     # Hosts and guests are both dealt into blocks of bounded size, and every pair of blocks meets once.
-    plan = inside.groupBy("crowd").agg(F.ceil(F.count("*") / GROUP_BLOCK).alias("blocks")).join(
-        visits.groupBy("crowd").agg(F.ceil(F.count("*") / GUEST_BLOCK).alias("parts")), "crowd"
+    blocks = lambda documents, shingles: F.ceil(F.greatest(F.count("*") / documents, F.sum("n") / shingles))
+    plan = inside.groupBy("crowd").agg(blocks(GROUP_BLOCK, GROUP_SHINGLES).alias("blocks")).join(
+        visits.groupBy("crowd").agg(blocks(GUEST_BLOCK, GUEST_SHINGLES).alias("parts")), "crowd"
     )
     plan = store(plan, "crowds")
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
@@ -236,14 +237,15 @@ def group_near_copies(
     firsts = signed.where("n > 0").groupBy("same").agg(F.min("id").alias("first"))
     distinct = signed.join(firsts, (signed["same"] == firsts["same"]) & (signed["id"] == firsts["first"]), "left_semi")
     keyed = distinct.select("id", F.explode("keys").alias("key")).distinct()
-    shared = store(keyed.withColumn("c", F.count("*").over(Window.partitionBy("key"))).where("c > 1").select("key", "id", "c"), "shared-keys")
+    counts = keyed.groupBy("key").agg(F.count("*").alias("c")).where("c > 1")
+    shared = store(keyed.join(counts, "key").select("key", "id", "c"), "shared-keys")
     sets = shingle_sets(docs.join(shared.select("id").distinct(), "id"), words_each)
     # Without enough shingles in common with anybody, a document has no link.
     possible = shared_sizes(sets).where(similar(F.col("s"), F.col("n"), F.col("s"), percent))
     members = store(shared.join(possible, "id"), "members")
-    typical = members.groupBy("key").agg(F.max(F.struct((F.col("s") / F.col("n")).alias("share"), (-F.col("id")).alias("order"), F.col("n").alias("m"), F.col("s").alias("t"))).alias("p"))
+    typical = members.groupBy("key").agg(F.min(F.struct((-F.col("s") / F.col("n")).alias("order"), "id", F.col("n").alias("m"), F.col("s").alias("t"))).alias("p"))
     pairs = members.join(typical, "key").where(similar(F.least("s", "p.t"), F.col("n"), F.col("p.m"), percent)).select(
-        F.col("id").alias("a"), (-F.col("p.order")).alias("b")
+        F.col("id").alias("a"), F.col("p.id").alias("b")
     ).where("a != b").distinct()
     groups = store(rough_groups(confirmed(pairs, sets, percent)), "groups")
     rest = links_between_groups(members, sets, groups, percent)

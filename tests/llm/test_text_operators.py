@@ -42,6 +42,15 @@ def test_near_copies(docs):
     assert {r["doc_id"] for r in rows if not r["kept"]} >= {11, 12, 13}
 
 
+def test_near_copies_in_small_blocks_and_with_text_ids(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "GROUP_SHINGLES", 300)
+    monkeypatch.setattr(near_copies, "GUEST_SHINGLES", 500)
+    # Every text is similar to the next few only, so groups are chains.
+    chains = [(f"{c}{i:02}", " ".join(f"{c}{w}" for w in range(4 * i, 4 * i + 100))) for c in "ab" for i in range(40) if i != 20]
+    rows = near_copies.group_near_copies(spark.createDataFrame(chains, "doc_id string, text string"), words_each=4).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == plain.near_copy_groups(chains, 4)
+
+
 def test_contamination(spark, docs):
     items = [(1, " ".join(WORDS.split()[5:30])), (2, "two words"), (3, None), (4, ""), (5, "never seen anywhere")]
     found = contamination.find_contamination(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
