@@ -7,6 +7,7 @@ quantile of the labelled scores at which the bad ones end is the threshold.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from linkpulse.llm.common import map_columns, store
 
 # The score that the threshold quantile is mapped to.
 CUT = 0.3
+# Weight of the squared weights beside the mean loss.
+PENALTY = 1e-3
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -71,41 +74,134 @@ def document_features(documents: DataFrame, id_col: str = "doc_id", text_col: st
     return map_columns(documents.select(id_col, text_col), features, f"id {kind}, features array<double>")
 
 
+def labelled_blocks(features: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
+    """All labelled rows, some hundreds to a row: their features as one matrix, and which of them are good."""
+    known = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
+    rows = features.join(known.where("label IN (0, 1)"), "id").select("features", "label")
+
+    def block(batches):
+        import numpy as np
+
+        for values, marks in batches:
+            yield [[np.array(values, float).tobytes()], [(np.array(marks) == 1).tobytes()]]
+
+    return store(map_columns(rows, block, "features binary, good binary"), "labelled-features")
+
+
+def total(blocks: DataFrame, work: Callable) -> list:
+    """Sums over all blocks of the arrays that ``work`` makes of a block; each task adds up its own."""
+    import numpy as np
+
+    def run(batches):
+        sums = None
+        for values, marks in batches:
+            for x, good in zip(values, marks, strict=True):
+                good = np.frombuffer(good, bool)
+                made = work(np.frombuffer(x).reshape(len(good), -1), good)
+                sums = made if sums is None else [a + b for a, b in zip(sums, made, strict=True)]
+        if sums is not None:
+            yield [[[a.astype(float).tobytes() for a in sums]], [[a.shape for a in sums]]]
+
+    parts = map_columns(blocks, run, "sums array<binary>, shapes array<array<int>>").collect()
+    arrays = [[np.frombuffer(a).reshape(s) for a, s in zip(p["sums"], p["shapes"], strict=True)] for p in parts]
+    return [sum(same) for same in zip(*arrays, strict=True)]
+
+
+def pair_loss(counts, sums, scatter, weights):
+    """Mean logistic loss over all pairs of a good and a bad document, its gradient and its curvature.
+
+    Rows of like rank stand together: ``counts`` and ``sums`` of features by
+    label (bad, good) and cell. ``scatter`` is the second moment of the features
+    by label; what the means of the cells don't explain of it widens the curvature.
+    """
+    import numpy as np
+
+    means, shares, within = [], [], 0
+    for n, s, m in zip(counts, sums, scatter, strict=True):
+        some = n > 0
+        means.append(s[some] / n[some, None])
+        shares.append(n[some] / n.sum())
+        within = within + m - (means[-1].T * shares[-1]) @ means[-1]
+    bad, good = means
+    gap = np.subtract.outer(good @ weights, bad @ weights)
+    pairs = np.outer(shares[1], shares[0])
+    wrong = np.exp(-np.logaddexp(0, gap))
+    pull, bend = pairs * wrong, pairs * wrong * (1 - wrong)
+    cross = good.T @ bend @ bad
+    curve = (good.T * bend.sum(1)) @ good + (bad.T * bend.sum(0)) @ bad - cross - cross.T + bend.sum() * within
+    loss = (pairs * np.logaddexp(0, -gap)).sum() + PENALTY / 2 * weights @ weights
+    return (
+        loss, pull.sum(0) @ bad - pull.sum(1) @ good + PENALTY * weights, curve + PENALTY * np.eye(len(weights)),
+    )
+
+
+def rank_quantile(blocks: DataFrame, weights, below: int) -> float:
+    """The middle of the gap between the ``below`` lowest ranks of all rows and the others; among equal ranks, the nearest gap."""
+    import numpy as np
+
+    low, high, under = -1e9, 1e9, 0
+    for _ in range(8):  # a thousandth of the span is left, or a few where the gap is
+        edges = np.linspace(low, high, 1001)
+        counts, = total(blocks, lambda x, good: [np.histogram(x @ weights, edges)[0]])
+        reached = under + np.concatenate([[0], counts.cumsum()])
+        first, last = np.searchsorted(reached, below), np.searchsorted(reached, below, "right")
+        if last - first >= 100:
+            return float((edges[first] + edges[last - 1]) / 2)
+        low, high, under = edges[first - 1], edges[last], reached[first - 1]
+    return float(low if below - under <= reached[last] - below else high)
+
+
 def fit_ranking(
-    features: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality",
-    sample_rows: int = 20_000, pairs: int = 200_000, steps: int = 400, seed: int = 11,
+    features: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality", steps: int = 40
 ) -> RankingModel:
-    """Learn from labelled rows (label 1 good, 0 bad).
+    """Learn from all labelled rows (label 1 good, 0 bad).
 
-    At most ``sample_rows`` labelled rows are used, those with the smallest hash
-    of their id. Null labels are left out; of several labels the largest counts.
-    Unless good and bad documents are labelled, the model ranks all alike and
-    rejects none.
+    Every good document is compared with every bad one: rows of like rank are
+    added up where they lie, and the loss of all pairs follows from these sums.
+    Each of at most ``steps`` Newton steps reads the labelled features once.
+    Null labels are left out; of several labels the largest counts. Unless good
+    and bad documents are labelled, the model ranks all alike and rejects none.
     """
     import numpy as np
 
-    known = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
-    # A bound on the hash lets about twice the rows through, however many are labelled; only those are sorted.
-    share = min(1.0, 2 * sample_rows / max(1, features.select("id").join(known, "id").count()))
-    some = known.where(F.xxhash64("id") / 2.0**63 <= 2 * share - 1)
-    rows = store(features.join(some, "id").orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("features", "label"), "labelled-features").collect()
-    x = np.array([r["features"] for r in rows])
-    y = np.array([r["label"] for r in rows])
-    if len(set(y.tolist())) < 2:
+    blocks = labelled_blocks(features, labels, id_col, label_col)
+    moments = total(blocks, lambda x, good: [
+        np.array([(~good).sum(), good.sum()]), np.array([x[~good].sum(0), x[good].sum(0)]),
+    ])
+    if not moments or not moments[0].all():
         return RankingModel([0.0] * len(text_features("")), -1.0)
-    spread = x.std(axis=0) + 1e-6
-    draw = np.random.default_rng(seed)
-    good, bad = np.flatnonzero(y == 1), np.flatnonzero(y == 0)
-    d = (x[draw.choice(good, pairs)] - x[draw.choice(bad, pairs)]) / spread
-    w, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-    for _ in range(steps):  # gradient descent with momentum on the mean logistic loss
-        wrong = 1 / (1 + np.exp(np.clip(d @ w, -30, 30)))
-        speed = 0.9 * speed + 0.1 * (wrong @ d / pairs - 1e-3 * w)
-        w += speed
-    w /= spread
-    ranks = x @ w
-    low, high = np.quantile(ranks, [max(0.0, (y == 0).mean() - 0.5 / len(y)), min(1.0, (y == 0).mean() + 0.5 / len(y))])
-    return RankingModel(w.tolist(), float((low + high) / 2))
+    count, centre = moments[0], moments[1].sum(0) / moments[0].sum()
+    squares, = total(blocks, lambda x, good: [np.array([(x[k] - centre).T @ (x[k] - centre) for k in (~good, good)])])
+    spread = np.sqrt(squares.sum(0).diagonal() / count.sum()) + 1e-6
+    scatter = squares / count[:, None, None] / np.outer(spread, spread)
+
+    def cells(weights):
+        def work(x, good):
+            x = (x - centre) / spread
+            cell = np.rint((x @ weights).clip(-16, 16) * 4).astype(int) + 64
+            counts, sums = np.zeros((2, 129)), np.zeros((2, 129, x.shape[1]))
+            np.add.at(counts, (good.astype(int), cell), 1)
+            np.add.at(sums, (good.astype(int), cell), x)
+            return [counts, sums]
+
+        return pair_loss(*total(blocks, work), scatter, weights)
+
+    w = np.zeros(len(centre))
+    loss, slope, curve = cells(w)
+    step = -np.linalg.solve(curve, slope)
+    for _ in range(steps):
+        tried = cells(w + step)
+        if tried[0] > loss + 1e-6:  # too far
+            step = step / 2
+            continue
+        gain, w = loss - tried[0], w + step
+        loss, slope, curve = tried
+        if gain < 1e-6:
+            break
+        step = -np.linalg.solve(curve, slope)
+    # Rounded, so that the order in which rows were added up doesn't show.
+    w = np.round(w, 6) / np.round(spread, 9)
+    return RankingModel(w.tolist(), rank_quantile(blocks, w, int(count[0])))
 
 
 def score_quality(

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import plain
 from linkpulse.llm import (
@@ -234,6 +235,20 @@ def test_severity_learns_from_twenty_thousand_labels(spark):
     assert model.weights["grumbler"] > 0 and model.weights["rascal"] > 0 > model.weights["good"]
 
 
+def test_ranking_learns_from_all_labels(spark):
+    # Made up: tildes stand only in bad texts that come last in the order of the hashes of their ids.
+    ids = spark.range(24_000).selectExpr("id AS doc_id", "row_number() OVER (ORDER BY xxhash64(id), id) AS place")
+    rows = ids.selectExpr(
+        "doc_id", "CASE WHEN place > 23000 THEN 'good day~' WHEN place % 10 = 0 THEN 'GOOD DAY!' ELSE 'good day.' END AS text",
+        "int(place <= 23000 AND place % 10 > 0) AS quality",
+    )
+    features = quality.document_features(rows)
+    model = quality.fit_ranking(features, rows)
+    assert model.weights[quality.PUNCTUATION.index(b"~")] < 0
+    scored = features.withColumnRenamed("id", "doc_id").join(rows, "doc_id").select("quality", model.score(F.col("features")).alias("score"))
+    assert scored.where((F.col("score") >= quality.CUT) != (F.col("quality") == 1)).count() == 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeated_lines.drop_repeated_lines(none).count() == 0
