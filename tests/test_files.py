@@ -69,3 +69,30 @@ def test_store_files_hold_at_most_the_given_rows(spark, scratch):
     overwrite_partitions(rows, f"{scratch}/store", ("event_date",), rows_per_file=100)
     counts = [spark.read.parquet(f).count() for f in glob.glob(f"{scratch}/store/event_date=*/*.parquet")]
     assert sum(counts) == 1000 and max(counts) <= 100
+
+
+def test_rebuilt_statistics_replace_only_their_batches(spark, scratch):
+    import glob
+
+    from linkpulse.plans.stores import rebuild_link_stats
+    from linkpulse.sources.store import overwrite_partitions
+    from linkpulse.sources.tables import read_link_stats_store
+
+    # Made-up observations: 40 batches over two dates, one batch without a time.
+    raw = spark.range(400).selectExpr(
+        "id % 40 AS batch_id", "IF(id % 40 = 7, NULL, TIMESTAMP'2026-04-30 23:59:00' + make_interval(0, 0, 0, 0, 0, id % 2, 0)) AS time",
+        "'I11I12' AS link", "CAST(id AS FLOAT) AS speed",
+    )
+    again = raw.where("batch_id IN (3, 7)").selectExpr("batch_id", "time", "link", "CAST(1 AS FLOAT) AS speed")
+    rebuild_link_stats(raw, f"{scratch}/new")
+    before = read_link_stats_store(spark, f"{scratch}/new")
+    overwrite_partitions(before, f"{scratch}/live")  # a folder per batch, as the ingest writes it
+    assert len(glob.glob(f"{scratch}/new/**/*.parquet", recursive=True)) < 10
+    folders = glob.glob(f"{scratch}/live/*/*")
+    expected = {r["batch_id"]: 10.0 if r["batch_id"] in (3, 7) else r["speed_sum"] for r in before.collect()}
+    assert len(expected) == 40 and sum(expected.values()) > 20
+    for store in ("new", "live"):
+        rebuild_link_stats(again, f"{scratch}/{store}")
+        rows = read_link_stats_store(spark, f"{scratch}/{store}").collect()
+        assert len(rows) == 40 and {r["batch_id"]: r["speed_sum"] for r in rows} == expected
+    assert sorted(glob.glob(f"{scratch}/live/*/*")) == sorted(folders)
