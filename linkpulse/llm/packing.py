@@ -91,7 +91,7 @@ class WordTokenizer:
         stems = [w.rstrip(punctuation) for w in new]
         stems = [s.lower() if s.isascii() and s.isalpha() else s if letters_only(s) else w for s, w in zip(stems, new, strict=True)]
         tails = [w[len(s) :] for s, w in zip(stems, new, strict=True)]
-        found = self.parts(list({*stems, *tails} - known.keys()))
+        found = self.parts([t for t in {*stems, *tails} if t not in known])
         both = ChainMap(found, known) if len(known) >= CACHED_WORDS else known
         if both is known:
             known.update(found)

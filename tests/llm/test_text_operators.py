@@ -235,6 +235,18 @@ def test_severity_learns_from_twenty_thousand_labels(spark):
     assert model.weights["grumbler"] > 0 and model.weights["rascal"] > 0 > model.weights["good"]
 
 
+def test_tokenizer_never_goes_through_all_known_words():
+    class Known(dict):
+        def keys(self):
+            raise AssertionError("there may be a million known words")
+
+    with open(queries.tokenizer_file(), encoding="utf-8") as f:
+        tokenizer = packing.WordTokenizer(f.read())
+    tokenizer.known = Known(tokenizer.known)
+    first = tokenizer.encode(["some words, and others"])
+    assert tokenizer.encode(["some words, and others", "new words"])[0] == first[0] != b""
+
+
 def test_ranking_learns_from_all_labels(spark):
     # Made up: tildes stand only in bad texts that come last in the order of the hashes of their ids.
     ids = spark.range(24_000).selectExpr("id AS doc_id", "row_number() OVER (ORDER BY xxhash64(id), id) AS place")
